@@ -193,6 +193,12 @@ def rejects(staged: DataFrame) -> DataFrame:
                                     [F.col(c) for c in LINE_COLUMNS] + [reason]))
 
 
+def usable_keys(staged: DataFrame) -> DataFrame:
+    """The four line columns and the object's ``id`` of usable lines."""
+    return staged.select(_emit_when(F.col("reason").isNull(), [F.col(c) for c in LINE_COLUMNS] + [
+        J.integer_value(F.col("_obj"), "$.id", "bigint").alias("id")]))
+
+
 def usable(staged: DataFrame) -> DataFrame:
     """The four line columns of usable lines."""
     return staged.select(_emit_when(F.col("reason").isNull(), [F.col(c) for c in LINE_COLUMNS]))

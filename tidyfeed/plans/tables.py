@@ -51,7 +51,7 @@ def _size(c: str) -> Column:
 class FeedModel:
     """Lazily built normalized tables of one post feed and (optionally) one author feed."""
 
-    def __init__(self, post_lines: DataFrame, author_lines: DataFrame | None = None,
+    def __init__(self, post_lines: DataFrame | None, author_lines: DataFrame | None = None,
                  bucket_lines: int = DEFAULT_BUCKET_LINES):
         self.post_lines = post_lines
         self.author_lines = author_lines
@@ -65,6 +65,8 @@ class FeedModel:
     # staged feeds ---------------------------------------------------------------
     @cached_property
     def staged_posts(self) -> DataFrame:
+        if self.post_lines is None:
+            raise ValueError("this model was built without a post feed")
         return staging.stage_posts(self.post_lines)
 
     @cached_property
