@@ -114,11 +114,13 @@ def array_of(v: Column, path: str) -> Column:
 
 
 def is_array(v: Column, path: str) -> Column:
-    return json_text(v, path).startswith("[")
+    """True for a JSON array (checked by a typed read, without serializing the value)."""
+    return array_of(v, path).isNotNull()
 
 
 def is_object(v: Column, path: str) -> Column:
-    return json_text(v, path).startswith("{")
+    """True for a JSON object: a read as a struct of one VARIANT field only checks the kind."""
+    return F.try_variant_get(v, path, "struct<k: variant>").isNotNull()
 
 
 def instant(v: Column, path: str) -> Column:

@@ -62,6 +62,17 @@ class FeedModel:
         authors = feeds.read_author_lines(spark, tables_dir) if with_authors else None
         return cls(feeds.read_post_lines(spark, tables_dir), authors)
 
+    @classmethod
+    def from_records(cls, posts: DataFrame | None, author_records: DataFrame | None,
+                     bucket_lines: int = DEFAULT_BUCKET_LINES) -> "FeedModel":
+        """A model over already extracted records (for example, staged Parquet files)."""
+        model = cls(None, None, bucket_lines)
+        if posts is not None:
+            model.__dict__["posts"] = posts
+        if author_records is not None:
+            model.__dict__["author_records"] = author_records
+        return model
+
     # staged feeds ---------------------------------------------------------------
     @cached_property
     def staged_posts(self) -> DataFrame:

@@ -29,9 +29,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer splits than there are cores.
+
+    Parsing costs far more per line than a shuffle of the raw line, so a
+    table stored in a few large row groups is redistributed once; a scan
+    that already has enough splits is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table of feed lines, projected to the four line columns."""
-    return spark.read.parquet(path).select("seq", "source_file", "delivered_at", "line")
+    return spread(spark.read.parquet(path).select("seq", "source_file", "delivered_at", "line"))
 
 
 def read_post_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
