@@ -19,6 +19,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tidyfeed.plans.tables import FeedModel
 
@@ -358,7 +359,7 @@ def context_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def fold_tag(tags: pd.Series) -> pd.Series:
     """Unicode NFC normalization followed by full lower-case mapping."""
     return tags.str.normalize("NFC").str.lower()
