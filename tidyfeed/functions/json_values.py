@@ -28,16 +28,23 @@ def is_blank(line: Column) -> Column:
     return line.rlike(f"^{JSON_SPACE}*$")
 
 
-def parse_object(line: Column) -> Column:
+def wrap_line(line: Column) -> Column:
+    """Parse of the line placed as the first element of a two-element array (see :func:`parse_object`)."""
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(",0]")))
+
+
+def parse_object(line: Column, wrapped: Column | None = None) -> Column:
     """VARIANT of the line's JSON object, or NULL unless the line is exactly one object.
 
     The line is wrapped as the first element of a two-element array before
     parsing.  A plain parse stops after the first complete value and would
     accept trailing text; inside the array, trailing text either breaks the
     syntax, closes the array early or adds elements, all of which are caught
-    here.  Duplicate keys at any depth make the parse return NULL.
+    here.  Duplicate keys at any depth make the parse return NULL.  Pass the
+    result of :func:`wrap_line` as ``wrapped`` when it is already a column.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(",0]")))
+    if wrapped is None:
+        wrapped = wrap_line(line)
     single = (
         wrapped.isNotNull()
         & F.variant_get(wrapped, "$[1]", "variant").isNotNull()
@@ -88,6 +95,11 @@ def integer_value(v: Column, path: str, sql_type: str) -> Column:
     return _integer_text(json_text(v, path)).try_cast(sql_type)
 
 
+def checked_integer(v: Column, path: str, sql_type: str) -> Column:
+    """Integer of a value already known to be a JSON integer or digit string (no re-check)."""
+    return F.try_variant_get(v, path, sql_type)
+
+
 def integer_ok(v: Column, path: str, sql_type: str, nullable: bool) -> Column:
     """The key is present and converts; ``nullable`` also admits JSON null."""
     converts = integer_value(v, path, sql_type).isNotNull()

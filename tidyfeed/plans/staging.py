@@ -85,7 +85,9 @@ def _reference_broken(e: Column) -> Column:
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
-    return lines.select(*LINE_COLUMNS, J.parse_object(F.col("line")).alias("_obj"))
+    """Lines with ``_obj``; the parse is its own column so it is evaluated once per line."""
+    wrapped = lines.select(*LINE_COLUMNS, J.wrap_line(F.col("line")).alias("_wrapped"))
+    return wrapped.select(*LINE_COLUMNS, J.parse_object(F.col("line"), F.col("_wrapped")).alias("_obj"))
 
 
 def post_rules(v: Column) -> list[tuple[str, Column]]:
@@ -196,7 +198,7 @@ def rejects(staged: DataFrame) -> DataFrame:
 def usable_keys(staged: DataFrame) -> DataFrame:
     """The four line columns and the object's ``id`` of usable lines."""
     return staged.select(_emit_when(F.col("reason").isNull(), [F.col(c) for c in LINE_COLUMNS] + [
-        J.integer_value(F.col("_obj"), "$.id", "bigint").alias("id")]))
+        J.checked_integer(F.col("_obj"), "$.id", "bigint").alias("id")]))
 
 
 def usable(staged: DataFrame) -> DataFrame:
@@ -208,7 +210,7 @@ def _ctx_struct(e: Column) -> Column:
     fields = []
     for side in ("domain", "entity"):
         fields += [
-            J.integer_value(e, f"$.{side}.id", "bigint").alias(f"{side}_id"),
+            J.checked_integer(e, f"$.{side}.id", "bigint").alias(f"{side}_id"),
             J.cut(J.text_value(e, f"$.{side}.name"), NAME_LIMIT).alias(f"{side}_name"),
             J.text_value(e, f"$.{side}.description").alias(f"{side}_description"),
         ]
@@ -230,13 +232,13 @@ def post_records(staged: DataFrame) -> DataFrame:
         lambda u: F.length(u["url"]) <= URL_LIMIT)
     return staged.select(_emit_when(F.col("reason").isNull(), [
         F.col("seq"), F.col("source_file"), F.col("delivered_at"),
-        J.integer_value(v, "$.id", "bigint").alias("id"),
-        J.integer_value(v, "$.author_id", "bigint").alias("author_id"),
+        J.checked_integer(v, "$.id", "bigint").alias("id"),
+        J.checked_integer(v, "$.author_id", "bigint").alias("author_id"),
         J.text_value(v, "$.text").alias("content"),
         F.variant_get(v, "$.possibly_sensitive", "boolean").alias("possibly_sensitive"),
         J.cut(J.text_value(v, "$.lang"), LANG_LIMIT).alias("language"),
         J.text_value(v, "$.source").alias("source"),
-        *[J.integer_value(v, f"$.public_metrics.{k}", "int").alias(k) for k in POST_COUNTERS],
+        *[J.checked_integer(v, f"$.public_metrics.{k}", "int").alias(k) for k in POST_COUNTERS],
         J.instant(v, "$.created_at").alias("created_at"),
         F.transform(J.array_of(v, "$.context_annotations"), _ctx_struct).alias("ctx"),
         F.transform(J.array_of(v, "$.entities.hashtags"),
@@ -247,7 +249,7 @@ def post_records(staged: DataFrame) -> DataFrame:
             J.rounded_decimal(e, "$.probability", 3, 4).alias("probability"))).alias("annotations"),
         urls.alias("urls"),
         F.transform(J.array_of(v, "$.referenced_tweets"), lambda e: F.struct(
-            J.integer_value(e, "$.id", "bigint").alias("parent_id"),
+            J.checked_integer(e, "$.id", "bigint").alias("parent_id"),
             J.cut(J.text_value(e, "$.type"), REF_TYPE_LIMIT).alias("type"))).alias("refs"),
     ]))
 
@@ -264,10 +266,10 @@ def author_records(staged: DataFrame) -> DataFrame:
         J.is_string(v, "$.description"))
     return staged.select(_emit_when(F.col("reason").isNull(), [
         F.col("seq"), F.col("source_file"), F.col("delivered_at"),
-        J.integer_value(v, "$.id", "bigint").alias("id"),
+        J.checked_integer(v, "$.id", "bigint").alias("id"),
         J.cut(strip_nul(J.text_value(v, "$.name")), NAME_LIMIT).alias("name"),
         J.cut(J.text_value(v, "$.username"), NAME_LIMIT).alias("username"),
         description.alias("description"),
-        *[J.integer_value(v, f"$.public_metrics.{k}", "int").alias(c)
+        *[J.checked_integer(v, f"$.public_metrics.{k}", "int").alias(c)
           for k, c in zip(AUTHOR_COUNTERS, AUTHOR_COUNTER_COLUMNS)],
     ]))

@@ -27,6 +27,7 @@ from tidyfeed.operators.dedup import first_per_key
 from tidyfeed.operators.keys import dictionary_by_first_use, missing_keys, resolve_to_dictionary
 from tidyfeed.operators.ordering import DEFAULT_BUCKET_LINES, explode_numbered, with_arrival_offsets
 from tidyfeed.plans import staging
+from tidyfeed.session import materialize
 from tidyfeed.sources import feeds
 
 TABLE_NAMES = [
@@ -52,10 +53,15 @@ class FeedModel:
     """Lazily built normalized tables of one post feed and (optionally) one author feed."""
 
     def __init__(self, post_lines: DataFrame | None, author_lines: DataFrame | None = None,
-                 bucket_lines: int = DEFAULT_BUCKET_LINES):
+                 bucket_lines: int = DEFAULT_BUCKET_LINES, stage_once: bool = True):
         self.post_lines = post_lines
         self.author_lines = author_lines
         self.bucket_lines = bucket_lines
+        self.stage_once = stage_once
+
+    def _staged(self, df: DataFrame) -> DataFrame:
+        """Typed records, parsed once and stored when ``stage_once`` (every table reads them)."""
+        return materialize(df, "staged") if self.stage_once else df
 
     @classmethod
     def from_dir(cls, spark: SparkSession, tables_dir: str, with_authors: bool = True) -> "FeedModel":
@@ -89,12 +95,12 @@ class FeedModel:
     @cached_property
     def posts(self) -> DataFrame:
         """One typed row per usable post line, copies included."""
-        return staging.post_records(self.staged_posts)
+        return self._staged(staging.post_records(self.staged_posts))
 
     @cached_property
     def author_records(self) -> DataFrame:
         """One typed row per usable author line, copies included."""
-        return staging.author_records(self.staged_authors)
+        return self._staged(staging.author_records(self.staged_authors))
 
     # posts and their children ---------------------------------------------------------
     @cached_property

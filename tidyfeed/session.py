@@ -45,3 +45,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under :func:`shared_dir` for one run of one job."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(df, purpose: str = "stage"):
+    """Compute ``df`` once, store it as Parquet under :func:`shared_dir`, and read it back.
+
+    Later jobs re-read the files instead of recomputing the plan, the lineage
+    is cut, and a lost executor only costs a re-read.  (An eager
+    ``checkpoint()`` would compute an unpersisted plan twice.)
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
