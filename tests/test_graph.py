@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from tidyfeed.operators.graph import connected_components, pagerank, walk_to_roots
+from tidyfeed.operators.graph import connected_components, label_propagation, pagerank, walk_to_roots
 
 
 def brute_walk(nodes, parent):
@@ -101,3 +101,44 @@ def test_pagerank_matches_power_iteration(spark):
     assert sum(ranks.values()) == pytest.approx(1.0, rel=1e-6)
     for i in nodes:
         assert ranks[i] == pytest.approx(r[i], rel=1e-4)
+
+
+def brute_label_propagation(edges, max_rounds=30):
+    adj = {}
+    for a, b, w in edges:
+        if a != b and w > 0:
+            adj.setdefault(a, {}).setdefault(b, 0.0)
+            adj.setdefault(b, {}).setdefault(a, 0.0)
+            adj[a][b] += w
+            adj[b][a] += w
+    own = {n: max(nb.values()) for n, nb in adj.items()}
+    labels = {n: n for n in adj}
+    for _ in range(max_rounds):
+        nxt = {}
+        for n, nb in adj.items():
+            score = {labels[n]: own[n]}
+            for m, w in nb.items():
+                score[labels[m]] = score.get(labels[m], 0.0) + w
+            nxt[n] = min(score, key=lambda lab: (-round(score[lab], 9), lab))
+        if nxt == labels:
+            break
+        labels = nxt
+    return labels
+
+
+def test_label_propagation_separates_two_cliques(spark):
+    clique_a = [(a, b, 1.0) for a in range(1, 6) for b in range(a + 1, 6)]
+    clique_b = [(a, b, 1.0) for a in range(10, 15) for b in range(a + 1, 15)]
+    bridge = [(5, 10, 0.1)]
+    got = label_propagation(spark.createDataFrame(clique_a + clique_b + bridge, "a bigint, b bigint, weight double"))
+    labels = {r.node: r.community for r in got.collect()}
+    assert {labels[n] for n in range(1, 6)} == {1}
+    assert {labels[n] for n in range(10, 15)} == {10}
+
+
+def test_label_propagation_matches_brute_force(spark):
+    rng = random.Random(11)
+    edges = [(rng.randrange(1, 60), rng.randrange(1, 60), round(rng.random(), 3)) for _ in range(150)]
+    edges.append((70, 70, 1.0))  # a self-loop alone puts no node in the graph
+    got = label_propagation(spark.createDataFrame(edges, "a bigint, b bigint, weight double"))
+    assert {r.node: r.community for r in got.collect()} == brute_label_propagation(edges)

@@ -9,7 +9,8 @@ one round long and a lost executor only repeats the current round.
   (path doubling), in O(log depth) rounds; walks that run into a loop are
   resolved to the loop's smallest node by a second jump over the cut loops;
 * :func:`connected_components`: min-label propagation with shortcutting;
-* :func:`pagerank`: power iteration with dangling mass spread evenly.
+* :func:`pagerank`: power iteration with dangling mass spread evenly;
+* :func:`label_propagation`: weighted community labels for clustering.
 """
 
 from __future__ import annotations
@@ -157,3 +158,36 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         if stats["delta"] < tol:
             break
     return ranks.select("node", "rank")
+
+
+def label_propagation(edges: DataFrame, max_rounds: int = 30) -> DataFrame:
+    """``(node, community)`` by weighted label propagation over undirected ``(a, b, weight)``.
+
+    Every node starts with its own id as label.  In each round a node takes
+    the label with the largest total weight among its neighbours' labels plus
+    its own label, counted with the weight of its strongest edge (which damps
+    the flip-flopping of synchronous updates).  Scores are compared after
+    rounding to nine decimals and ties go to the smallest label, so the result
+    does not depend on summation order.  Stops when no label changes or after
+    ``max_rounds``.  Only nodes on an edge with positive weight appear.
+    """
+    links = edges.where((F.col("a") != F.col("b")) & (F.col("weight") > 0)).select("a", "b", "weight")
+    both = _checkpoint(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight"))
+                       .groupBy("a", "b").agg(F.sum("weight").alias("weight")))
+    own = _checkpoint(both.groupBy(F.col("a").alias("node")).agg(F.max("weight").alias("self_weight")))
+    labels = own.select("node", F.col("node").alias("label"))
+    for _ in range(max_rounds):
+        votes = both.join(labels.select(F.col("node").alias("b"), "label"), "b").select(
+            F.col("a").alias("node"), "label", "weight")
+        keep = labels.join(own, "node").select("node", "label", F.col("self_weight").alias("weight"))
+        tally = votes.unionByName(keep).groupBy("node", "label").agg(
+            F.round(F.sum("weight"), 9).alias("score"))
+        best = tally.groupBy("node").agg(
+            F.min(F.struct(F.negative("score").alias("s"), F.col("label").alias("l"))).alias("best"))
+        nxt = _checkpoint(best.select("node", F.col("best.l").alias("label")))
+        changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").where(
+            F.col("label") != F.col("old")).limit(1).count()
+        labels = nxt
+        if changed == 0:
+            break
+    return labels.select("node", F.col("label").alias("community"))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyfeed.operators.dedup import first_per_key
-from tidyfeed.operators.graph import connected_components, pagerank, walk_to_roots
-from tidyfeed.plans.reports import interaction_edges
+from tidyfeed.operators.graph import connected_components, label_propagation, pagerank, walk_to_roots
+from tidyfeed.plans.reports import fold_tag, interaction_edges, pairs_within_posts
 from tidyfeed.plans.tables import FeedModel
 
 
@@ -61,3 +61,38 @@ def author_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     nodes = m.authors.select(F.col("id").alias("node"))
     ranks = pagerank(nodes, weighted)
     return ranks.select(F.col("node").alias("author_id"), "rank")
+
+
+def hashtag_topic_clusters(spark: SparkSession, tables_dir: str, min_posts: int = 2) -> DataFrame:
+    """Hashtags grouped into topics by label propagation over their co-occurrence graph.
+
+    Case and Unicode variants of a tag are one node (named by the smallest
+    dictionary id among them).  Two nodes are linked when they appear together
+    in at least ``min_posts`` posts, weighted by the cosine of their post sets,
+    ``together / sqrt(posts_a * posts_b)``, so a very popular tag does not pull
+    every tag it happens to meet into its topic.  Returns every dictionary tag
+    whose node has a link: its topic (the smallest node id of the topic), the
+    number of nodes in the topic and the topic's most used tag.
+    """
+    m = FeedModel.from_dir(spark, tables_dir, with_authors=False)
+    tags = m.hashtags.where(F.col("tag").isNotNull()).select(
+        F.col("id").alias("hashtag_id"), "tag", fold_tag("tag").alias("folded"))
+    nodes = tags.join(tags.groupBy("folded").agg(F.min("hashtag_id").alias("node")), "folded")
+    uses = (m.conversation_hashtags.where(F.col("hashtag_id").isNotNull())
+            .join(nodes.select("hashtag_id", "node"), "hashtag_id")
+            .select("conversation_id", "node").distinct())
+    posts = uses.groupBy("node").agg(F.count(F.lit(1)).alias("posts"))
+    pairs = pairs_within_posts(uses, "node", min_posts, "a", "b").withColumnRenamed("posts", "together")
+    weighted = (pairs.join(posts.select(F.col("node").alias("a"), F.col("posts").alias("posts_a")), "a")
+                .join(posts.select(F.col("node").alias("b"), F.col("posts").alias("posts_b")), "b")
+                .select("a", "b", (F.col("together") / F.sqrt(F.col("posts_a") * F.col("posts_b"))).alias("weight")))
+    labels = label_propagation(weighted).join(posts, "node")
+    topics = labels.groupBy("community").agg(
+        F.count(F.lit(1)).alias("topic_size"),
+        F.min_by("node", F.struct(F.negative("posts"), F.col("node"))).alias("lead"))
+    lead_tag = nodes.groupBy(F.col("node").alias("lead")).agg(F.min("folded").alias("topic_tag"))
+    return (nodes.join(labels.select("node", "community", "posts"), "node")
+            .join(topics.join(lead_tag, "lead"), "community")
+            .select("hashtag_id", "tag", F.col("community").alias("topic_id"),
+                    F.col("topic_size").cast("int").alias("topic_size"), "topic_tag",
+                    F.col("posts").alias("node_posts")))

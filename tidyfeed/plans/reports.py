@@ -279,7 +279,7 @@ def top_entities_per_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- co-occurrence -----------------------------------------------------------------------
 
-def _pairs_within_posts(items: DataFrame, item: str, min_posts: int, a: str, b: str) -> DataFrame:
+def pairs_within_posts(items: DataFrame, item: str, min_posts: int, a: str, b: str) -> DataFrame:
     """Unordered pairs of distinct items sharing at least ``min_posts`` posts.
 
     Pairs are formed inside one post only, from that post's own distinct items,
@@ -296,14 +296,14 @@ def _pairs_within_posts(items: DataFrame, item: str, min_posts: int, a: str, b:
 def entity_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of context entities attached to the same posts at least five times."""
     m = _model(spark, tables_dir)
-    return _pairs_within_posts(m.context_annotations, "context_entity_id", 5, "entity_a", "entity_b")
+    return pairs_within_posts(m.context_annotations, "context_entity_id", 5, "entity_a", "entity_b")
 
 
 def hashtag_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of dictionary tags used together in at least three posts."""
     m = _model(spark, tables_dir)
     uses = m.conversation_hashtags.where(F.col("hashtag_id").isNotNull())
-    return _pairs_within_posts(uses, "hashtag_id", 3, "hashtag_a", "hashtag_b")
+    return pairs_within_posts(uses, "hashtag_id", 3, "hashtag_a", "hashtag_b")
 
 
 # --- graph-shaped summaries --------------------------------------------------------------
