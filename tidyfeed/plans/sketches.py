@@ -6,7 +6,9 @@
 * quantiles use ``percentile_approx`` with accuracy 10,000, a rank error of
   at most 0.01% of the group size;
 * heavy hitters count uses per tag with a map-side partial aggregate and keep
-  tags above a threshold between the reporting and exclusion bounds.
+  tags above a threshold between the reporting and exclusion bounds;
+* near-duplicate posts use MinHash banding to find candidates and check each
+  candidate exactly, so only recall is approximate.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyfeed.operators.minhash import near_duplicate_pairs
 from tidyfeed.plans.tables import FeedModel
 
 HLL_LG_K = 16
@@ -66,3 +69,15 @@ def approx_top_hashtags(spark: SparkSession, tables_dir: str, report: float = 0.
     heavy = per_tag.where(F.col("uses") >= F.lit(threshold))
     tags = m.hashtags.select(F.col("id").alias("hashtag_id"), "tag")
     return heavy.join(tags, "hashtag_id").select("hashtag_id", "tag", "uses")
+
+
+def near_duplicate_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of different posts whose word sets have Jaccard similarity of at least 0.8.
+
+    Words are the lower-cased, white-space separated words of the content;
+    posts with fewer than five distinct words take no part.  Finds copied and
+    lightly edited posts (spam waves, copy-paste campaigns).
+    """
+    m = FeedModel.from_dir(spark, tables_dir, with_authors=False)
+    docs = m.conversations.select("id", F.col("content").alias("text"))
+    return near_duplicate_pairs(docs, threshold=0.8, min_words=5)
