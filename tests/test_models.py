@@ -49,3 +49,13 @@ def test_word_endings(spark):
     row = spark.createDataFrame([(["catx", "ab"],)], "w array<string>").select(
         models.word_endings(F.col("w")).alias("e")).first()
     assert row.e == ["~1:x", "~1:b", "~2:tx", "~3:atx"]
+
+
+def test_engagement_forecast(spark, sf):
+    got = models.engagement_forecast(spark, sf).cache()
+    conversations = FeedModel.from_dir(spark, sf, with_authors=False).conversations
+    assert got.count() == conversations.count() == got.select("id").distinct().count()
+    assert got.where(F.col("predicted_like_count").isNull() | (F.col("predicted_like_count") < 0)).count() == 0
+    first = conversations.select("id", F.col("like_count").alias("like_count"))
+    assert got.join(first, "id").where(~F.col("first_like_count").eqNullSafe(F.col("like_count"))).count() == 0
+    assert got.where(F.col("snapshots") > 1).count() > 0

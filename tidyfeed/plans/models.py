@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,3 +96,63 @@ def language_identifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = pipeline.fit(indexer.transform(train))
     scored = posts.where(held_out() | (F.col("language") == "und"))
     return model.transform(scored).select("id", "predicted_language")
+
+
+POST_COUNTS = ["like_count", "retweet_count", "reply_count", "quote_count"]
+AUTHOR_COUNTS = ["follower_count", "following_count", "tweet_count", "listed_count"]
+
+
+def post_snapshots(m: FeedModel) -> DataFrame:
+    """Per post: counters of its first usable line, like count of its last one, and the line count.
+
+    One aggregate keyed by post id; ``min``/``max`` of a struct led by ``seq``
+    pick the first and last line and combine on the map side.
+    """
+    lines = m.posts.select("id", "seq", "author_id", "created_at", "delivered_at", *POST_COUNTS)
+    snap = F.struct("seq", "author_id", "created_at", "delivered_at", *POST_COUNTS)
+    per_post = lines.groupBy("id").agg(F.min(snap).alias("first"), F.max(F.struct("seq", "like_count")).alias("last"),
+                                       F.count(F.lit(1)).alias("snapshots"))
+    return per_post.select(
+        "id", "snapshots", F.col("first.author_id").alias("author_id"),
+        ((F.unix_micros(F.col("first.delivered_at")) - F.unix_micros(F.col("first.created_at"))) / 3.6e9)
+        .alias("age_hours"),
+        *[F.col(f"first.{c}").alias(f"first_{c}") for c in POST_COUNTS],
+        F.col("last.like_count").alias("final_like_count"))
+
+
+def _log_count(c: Column) -> Column:
+    return F.log1p(F.greatest(F.coalesce(c.cast("double"), F.lit(0.0)), F.lit(0.0)))
+
+
+def engagement_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast of every post's final like count from its first snapshot and its author.
+
+    Posts delivered more than once show how likes grow between the first and
+    the last delivered snapshot.  A gradient-boosted tree regressor learns the
+    log of the last like count from the logs of the first snapshot's four
+    counters, the post's age at first delivery and the author's four counters
+    (zero for authors without a usable line), on such posts outside the
+    hold-out.  Returns, for every post, the first and last observed like
+    counts, the number of snapshots and ``predicted_like_count``.  Later
+    snapshots may report fewer likes than earlier ones, so the forecast is not
+    held above the first count.
+    """
+    m = FeedModel.from_dir(spark, tables_dir, with_authors=True)
+    authors = m.authors.select(F.col("id").alias("author_id"), *AUTHOR_COUNTS)
+    posts = post_snapshots(m).join(authors, "author_id", "left")
+    inputs = ([_log_count(F.col(f"first_{c}")).alias(f"x_{c}") for c in POST_COUNTS]
+              + [_log_count(F.col("age_hours")).alias("x_age")]
+              + [_log_count(F.col(c)).alias(f"x_{c}") for c in AUTHOR_COUNTS])
+    names = [f"x_{c}" for c in POST_COUNTS] + ["x_age"] + [f"x_{c}" for c in AUTHOR_COUNTS]
+    table = posts.select("id", "snapshots", "first_like_count", "final_like_count", *inputs,
+                         _log_count(F.col("final_like_count")).alias("label"))
+    train = table.where((F.col("snapshots") > 1) & F.col("final_like_count").isNotNull() & ~held_out())
+    pipeline = Pipeline(stages=[
+        VectorAssembler(inputCols=names, outputCol="features"),
+        GBTRegressor(featuresCol="features", labelCol="label", maxDepth=4, maxIter=40, seed=7),
+    ])
+    model = pipeline.fit(train)
+    forecast = F.greatest(F.expm1("prediction"), F.lit(0.0))
+    return model.transform(table.drop("label")).select(
+        "id", "first_like_count", "final_like_count", "snapshots",
+        F.round(forecast, 1).alias("predicted_like_count"))
