@@ -1,13 +1,17 @@
 """Near-duplicate detection over word sets: MinHash signatures, banding, exact check.
 
-The whole computation is DataFrame expressions, so it runs in the JVM:
+Grouping, banding, candidate joins and the exact check are DataFrame
+operations; only the permutation step runs in Python, on Arrow batches:
 
 1. Each text becomes the set of its lower-cased words (split on any Unicode
    white space).  Texts with identical sets are collapsed to one set, named by
    the smallest id holding it, with a ``min`` aggregate that combines on the
    map side, so a text copied by a third of all posts costs one row per task.
-2. Each distinct set gets ``bands * rows`` MinHash values, computed with
-   higher-order array functions (``xxhash64`` seeded by the hash number).
+2. Each distinct set gets ``bands * rows`` MinHash values.  Every word is
+   hashed once in the JVM (``xxhash64``); an Arrow-batched pandas UDF then
+   applies ``bands * rows`` fixed 64-bit permutations (multiply-add by an odd
+   constant, then a xor-shift-multiply mix) to all word hashes of a batch at
+   once and takes the minimum per set with ``numpy.minimum.reduceat``.
 3. Sets agreeing on all ``rows`` values of some band share a bucket; sets in a
    common bucket are candidates.  A pair of Jaccard similarity ``s`` becomes a
    candidate with probability ``1 - (1 - s**rows)**bands`` (0.998 at 0.8 for
@@ -20,6 +24,8 @@ The whole computation is DataFrame expressions, so it runs in the JVM:
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,10 +38,44 @@ def word_set(text: Column) -> Column:
     return F.array_sort(F.array_distinct(words))
 
 
+PERMUTATION_SEED = 20230301
+MAX_HASHES = 512
+_rng = np.random.default_rng(PERMUTATION_SEED)
+# Odd multipliers and offsets of the 64-bit permutations, one pair per MinHash value.
+_MULT = _rng.integers(0, 2**63, size=MAX_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_ADD = _rng.integers(0, 2**63, size=MAX_HASHES, dtype=np.uint64)
+
+
+def _permuted_minima(word_hashes: pd.Series, num_hashes: int) -> pd.Series:
+    lengths = np.fromiter((len(a) for a in word_hashes), dtype=np.int64, count=len(word_hashes))
+    if lengths.sum() == 0:
+        return pd.Series([[] for _ in range(len(word_hashes))])
+    flat = np.concatenate([np.asarray(a, dtype=np.int64) for a in word_hashes]).view(np.uint64)
+    starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
+    out = np.empty((len(word_hashes), num_hashes), dtype=np.int64)
+    nonempty = lengths > 0
+    with np.errstate(over="ignore"):
+        for i in range(num_hashes):
+            x = flat * _MULT[i] + _ADD[i]
+            x ^= x >> np.uint64(31)
+            x *= np.uint64(0x94D049BB133111EB)
+            x ^= x >> np.uint64(29)
+            mins = np.minimum.reduceat(x, starts[nonempty])
+            out[nonempty, i] = mins.view(np.int64)
+    out[~nonempty] = 0
+    return pd.Series(list(out))
+
+
 def minhash_signature(words: Column, num_hashes: int) -> Column:
-    """``num_hashes`` MinHash values of a word array: hash ``i`` is ``min(xxhash64(i, word))``."""
-    return F.transform(F.sequence(F.lit(0), F.lit(num_hashes - 1)),
-                       lambda i: F.array_min(F.transform(words, lambda w: F.xxhash64(i, w))))
+    """``num_hashes`` MinHash values of a non-empty word array, one per fixed 64-bit permutation."""
+    if num_hashes > MAX_HASHES:
+        raise ValueError(f"at most {MAX_HASHES} hashes")
+
+    @F.pandas_udf("array<bigint>")
+    def signature(word_hashes: pd.Series) -> pd.Series:
+        return _permuted_minima(word_hashes, num_hashes)
+
+    return signature(F.transform(words, lambda w: F.xxhash64(w)))
 
 
 def band_keys(signature: Column, bands: int, rows: int) -> Column:
