@@ -142,3 +142,25 @@ def test_label_propagation_matches_brute_force(spark):
     edges.append((70, 70, 1.0))  # a self-loop alone puts no node in the graph
     got = label_propagation(spark.createDataFrame(edges, "a bigint, b bigint, weight double"))
     assert {r.node: r.community for r in got.collect()} == brute_label_propagation(edges)
+
+
+def test_hashtag_topic_clusters_consistency(spark, data_dir):
+    import os
+    import unicodedata
+
+
+    from tidyfeed.plans.graphs import hashtag_topic_clusters
+
+    got = hashtag_topic_clusters(spark, os.path.join(data_dir, "sf0.001")).collect()
+    assert got and len({r.hashtag_id for r in got}) == len(got)
+    by_fold, nodes = {}, {}
+    for r in got:
+        folded = unicodedata.normalize("NFC", r.tag).lower()
+        by_fold.setdefault(folded, set()).add(r.topic_id)
+        nodes.setdefault(r.topic_id, set()).add(folded)
+    assert all(len(topics) == 1 for topics in by_fold.values())
+    for r in got:
+        assert r.topic_size == len(nodes[r.topic_id])
+        assert r.topic_tag in nodes[r.topic_id]
+    ids = {r.hashtag_id for r in got}
+    assert all(t in ids for t in nodes)
