@@ -1,11 +1,14 @@
 """Graph algorithms against straightforward single-machine versions on small graphs."""
 
+import os
 import random
+import unicodedata
 
 import numpy as np
 import pytest
 
 from tidyfeed.operators.graph import connected_components, label_propagation, pagerank, walk_to_roots
+from tidyfeed.plans.graphs import hashtag_topic_clusters
 
 
 def brute_walk(nodes, parent):
@@ -145,12 +148,6 @@ def test_label_propagation_matches_brute_force(spark):
 
 
 def test_hashtag_topic_clusters_consistency(spark, data_dir):
-    import os
-    import unicodedata
-
-
-    from tidyfeed.plans.graphs import hashtag_topic_clusters
-
     got = hashtag_topic_clusters(spark, os.path.join(data_dir, "sf0.001")).collect()
     assert got and len({r.hashtag_id for r in got}) == len(got)
     by_fold, nodes = {}, {}
