@@ -29,6 +29,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyfeed.session import materialize
+
 WHITE_SPACE = r"(?U)\s+"
 
 
@@ -98,8 +100,9 @@ def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, min_words: int
     words = (docs.select("id", word_set(F.col("text")).alias("words"))
              .where(F.size("words") >= min_words)
              .withColumn("set_key", F.xxhash64("words")))
-    sets = words.groupBy("set_key", "words").agg(F.min("id").alias("set_id"))
-    members = words.join(sets, ["set_key", "words"]).select("id", "set_id")
+    # Sets and members are each read three times below; compute and store them once.
+    sets = materialize(words.groupBy("set_key", "words").agg(F.min("id").alias("set_id")), "word-sets")
+    members = materialize(words.join(sets, ["set_key", "words"]).select("id", "set_id"), "word-set-members")
 
     signed = sets.select("set_id", "words", minhash_signature(F.col("words"), bands * rows).alias("sig"))
     buckets = signed.select("set_id", F.explode(band_keys(F.col("sig"), bands, rows)).alias("bucket"))

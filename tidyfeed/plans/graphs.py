@@ -9,6 +9,7 @@ from tidyfeed.operators.dedup import first_per_key
 from tidyfeed.operators.graph import connected_components, label_propagation, pagerank, walk_to_roots
 from tidyfeed.plans.reports import fold_tag, interaction_edges, pairs_within_posts
 from tidyfeed.plans.tables import FeedModel
+from tidyfeed.session import materialize
 
 
 def reply_threads(m: FeedModel) -> DataFrame:
@@ -77,10 +78,12 @@ def hashtag_topic_clusters(spark: SparkSession, tables_dir: str, min_posts: int
     m = FeedModel.from_dir(spark, tables_dir, with_authors=False)
     tags = m.hashtags.where(F.col("tag").isNotNull()).select(
         F.col("id").alias("hashtag_id"), "tag", fold_tag("tag").alias("folded"))
-    nodes = tags.join(tags.groupBy("folded").agg(F.min("hashtag_id").alias("node")), "folded")
-    uses = (m.conversation_hashtags.where(F.col("hashtag_id").isNotNull())
-            .join(nodes.select("hashtag_id", "node"), "hashtag_id")
-            .select("conversation_id", "node").distinct())
+    # Both are read several times below; each is computed once and stored.
+    nodes = materialize(tags.join(tags.groupBy("folded").agg(F.min("hashtag_id").alias("node")), "folded"),
+                        "tag-nodes")
+    uses = materialize(m.conversation_hashtags.where(F.col("hashtag_id").isNotNull())
+                       .join(nodes.select("hashtag_id", "node"), "hashtag_id")
+                       .select("conversation_id", "node").distinct(), "tag-node-uses")
     posts = uses.groupBy("node").agg(F.count(F.lit(1)).alias("posts"))
     pairs = pairs_within_posts(uses, "node", min_posts, "a", "b").withColumnRenamed("posts", "together")
     weighted = (pairs.join(posts.select(F.col("node").alias("a"), F.col("posts").alias("posts_a")), "a")
