@@ -79,6 +79,8 @@ def read_jsonl(spark: SparkSession, path: str, delivered_at: str | None = None)
     seq = (F.col("_split").cast("long") * F.lit(1 << _ROW_BITS)
            + F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
     when = F.lit(delivered_at).cast("timestamp") if delivered_at else F.col("_mtime")
-    return raw.join(ranked, ["source_file", "_block"]).select(
+    # ``seq`` is fixed before any shuffle; a gzip file is one split, so the
+    # lines of a few large files are then spread over all cores for parsing.
+    return spread(raw.join(ranked, ["source_file", "_block"]).select(
         seq.alias("seq"), "source_file", when.alias("delivered_at"),
-        F.regexp_replace("line", "\r$", "").alias("line"))
+        F.regexp_replace("line", "\r$", "").alias("line")))
