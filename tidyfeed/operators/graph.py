@@ -8,7 +8,7 @@ one round long and a lost executor only repeats the current round.
   the end of each node's upward walk and its length, by pointer jumping
   (path doubling), in O(log depth) rounds; walks that run into a loop are
   resolved to the loop's smallest node by a second jump over the cut loops;
-* :func:`connected_components`: min-label propagation with shortcutting;
+* :func:`connected_components`: min-label propagation with hooking and shortcutting;
 * :func:`pagerank`: power iteration with dangling mass spread evenly;
 * :func:`label_propagation`: weighted community labels for clustering.
 """
@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidyfeed.session import materialize
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
@@ -99,33 +100,35 @@ def walk_to_roots(nodes: DataFrame, parents: DataFrame) -> DataFrame:
     return ended.unionByName(resolved)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node on an edge, component = smallest node id in it.
 
-    ``edges`` has columns ``a`` and ``b`` (undirected; self-loops ignored).
-    Each round lowers every node's label to the smallest label among itself
-    and its neighbours, then shortcuts each label to its own label; labels
-    only decrease, so the fixed point gives each component its minimum.
+    ``edges`` has columns ``a`` and ``b`` (undirected; self-loops and NULL ends ignored).
+    Each round offers the smallest label among a node's neighbours to the node
+    and to its current representative, then shortcuts each label to its own
+    label.  Labels only decrease and the rounds go on until none changes, so
+    every component ends with its minimum; lowering representatives too keeps
+    the number of rounds about logarithmic, also on long chains.
     """
     links = edges.where(F.col("a") != F.col("b")).select("a", "b")
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = _checkpoint(both)
-    labels = _checkpoint(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("mb")).select(
-        "node", F.least("node", "mb").alias("label")))
-    for _ in range(max_rounds):
-        proposals = both.join(labels.select(F.col("node").alias("b"), "label"), "b").groupBy(
-            F.col("a").alias("node")).agg(F.min("label").alias("nb"))
-        lowered = labels.join(proposals, "node", "left").select(
-            "node", F.least("label", F.coalesce("nb", "label")).alias("label"))
-        jumped = lowered.join(lowered.select(F.col("node").alias("label"), F.col("label").alias("ll")),
-                              "label", "left").select("node", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        jumped = _checkpoint(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    both = materialize(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(),
+                       "edges")
+    labels = materialize(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("mb")).select(
+        "node", F.least("node", "mb").alias("label")), "labels")
+    while True:
+        near = both.join(labels.select(F.col("node").alias("b"), "label"), "b").groupBy(
+            F.col("a").alias("node")).agg(F.min("label").alias("offer"))
+        offers = labels.join(near, "node").where(F.col("offer") < F.col("label")).select(
+            F.explode(F.array("node", "label")).alias("node"), "offer").groupBy("node").agg(
+            F.min("offer").alias("offer"))
+        lowered = labels.join(offers, "node", "left").select(
+            "node", F.col("label").alias("old"), F.least("label", "offer").alias("label"))
+        up = lowered.select(F.col("node").alias("label"), F.col("label").alias("above"))
+        labels = materialize(lowered.join(up, "label", "left").select(
+            "node", F.least("label", "above").alias("label"), "old"), "labels")
+        if labels.where(F.col("label") != F.col("old")).isEmpty():
+            return labels.select("node", F.col("label").alias("component"))
+        labels = labels.drop("old")
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-6,
