@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyfeed.llm.decontamination import find_benchmark_passages
 from tidyfeed.llm.language_id import identify_language, language_profiles
+from tidyfeed.llm.line_quality import learn_line_quality, score_quality
 from tidyfeed.llm.near_duplicates import near_duplicate_components
 from tidyfeed.llm.source_mixing import words_taken
 from tidyfeed.llm.substring_dedup import cut_repeated_passages
+from tidyfeed.llm.token_count import count_tokens, unigram_vocabulary
+from tidyfeed.llm.url_rules import Rule, judge_urls
+from tidyfeed.llm.vector_search import nearest_vectors
+
+URL_RULES = [Rule("allow", "org"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
+             Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/")]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -46,3 +55,28 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their four-word shingles, directly or over others."""
     return near_duplicate_components(_table(spark, tables_dir, "documents"), shingle_words=4, threshold=0.8)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth vector."""
+    return nearest_vectors(_table(spark, tables_dir, "embeddings"), is_query="vec_id % 50 = 0", k=5)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for each document, learned from four fifths of the labels."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    model = learn_line_quality(docs, _table(spark, tables_dir, "labels").where(~held_out))
+    return score_quality(docs, model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    return judge_urls(_table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tokens of each document under the vocabulary ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR."""
+    vocabulary = unigram_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return count_tokens(_table(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary).drop("text")
