@@ -105,7 +105,7 @@ def _pack(window: int, common: np.ndarray, buckets: int):
             start = np.concatenate([[0], np.cumsum(length + gap)])
             lo, hi = start[begin[keep]].tolist(), (start[end[keep] - 1] + length[end[keep] - 1]).tolist()
             edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)).tolist()
-            codec = pa.Codec("zstd", 1)
+            codec = pa.Codec("zstd", 6)
             blobs, sizes = [], []
             for x, y in zip(edges[:-1], edges[1:], strict=True):
                 blob = b"\n".join([flat[i:j] for i, j in zip(lo[x:y], hi[x:y], strict=True)])
