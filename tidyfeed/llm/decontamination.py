@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyfeed.session import materialize
+
 #: Ignored words between the two runs of three.
-GAPS = (1, 2, 4)
+GAPS = (1, 3)
 
 
 def word_codes(text: Column) -> Column:
@@ -53,38 +55,39 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, overlap: int
     Items are broadcast, at most ``most_seeds`` seeds at a time; a larger
     benchmark takes one pass over the documents for each such part.
     """
-    items = benchmark.where(F.col("text").isNotNull()).select("item_id", word_codes(F.col("text")).alias("codes")).where(
-        F.size("codes") >= 8)
-    parts = max(1, -(-(items.agg(F.sum(F.size("codes"))).first()[0] or 0) * len(GAPS) // most_seeds))
-    texts = docs.where(F.col("text").isNotNull()).select(
-        "doc_id", F.xxhash64("text").alias("code"), word_codes(F.col("text")).alias("codes"))
+    items = benchmark.where(F.col("text").isNotNull()).select("item_id", word_codes(F.col("text")).alias("item")).where(
+        F.size("item") >= 8)
+    parts = max(1, -(-(items.agg(F.sum(F.size("item"))).first()[0] or 0) * len(GAPS) // most_seeds))
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("code"), "text")
+    seeds = _seeds(texts.withColumn("codes", word_codes(F.col("text"))), "doc_id", "code")
     found = None
     for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item_id", "codes"), F.lit(parts)) == part) if parts > 1 else items
-        known = _seeds(own.withColumnRenamed("codes", "item").withColumn("codes", F.col("item")), "item_id", "item")
-        hits = _seeds(texts, "doc_id", "code", "codes").join(
-            F.broadcast(known.withColumnRenamed("at", "item_at")), ["mask", "seed"])
-        one = _verified(hits, overlap, agree)
+        own = items.where(F.pmod(F.xxhash64("item_id", "item"), F.lit(parts)) == part) if parts > 1 else items
+        known = _seeds(own.withColumn("codes", F.col("item")), "item_id").withColumnRenamed("at", "item_at")
+        hits = materialize(seeds.join(F.broadcast(known), ["mask", "seed"]).select(
+            "doc_id", "code", "item_id", (F.col("at") - F.col("item_at")).alias("start")).distinct(), "seed-hits")
+        one = _verified(hits, texts, own, overlap, agree)
         found = one if found is None else found.unionByName(one)
     return found
 
 
-def _verified(hits: DataFrame, overlap: int, agree: float) -> DataFrame:
-    """Hits around which the aligned words agree, best first, once for each document, item and start."""
-    start = F.col("at") - F.col("item_at")
-    need = F.least(F.lit(overlap), F.size("item"))
-    low = F.greatest(F.col("item_at") + 7 - need, -F.col("start"), F.lit(0))
-    high = F.least(F.col("item_at") + need, F.size("item"), F.size("codes") - F.col("start"))
-    length = F.greatest(F.col("high") - F.col("low"), F.lit(0))
-    same = F.zip_with(F.slice("item", F.col("low") + 1, length), F.slice("codes", F.col("start") + F.col("low") + 1, length),
+def _verified(hits: DataFrame, texts: DataFrame, items: DataFrame, overlap: int, agree: float) -> DataFrame:
+    """Alignments of a document with an item in which enough words agree somewhere."""
+    whole = texts.select("code", "text").join(hits.select("code").distinct(), "code").groupBy("code").agg(
+        F.first("text").alias("text")).select("code", word_codes(F.col("text")).alias("codes"))
+    pairs = hits.select("code", "item_id", "start").distinct().join(whole, "code").join(F.broadcast(items), "item_id")
+    low = F.greatest(-F.col("start"), F.lit(0))
+    length = F.least(F.size("item"), F.size("codes") - F.col("start")) - low
+    same = F.zip_with(F.slice("item", low + 1, length), F.slice("codes", F.col("start") + low + 1, length),
                       lambda x, y: (x == y).cast("int"))
+    need = F.least(F.lit(overlap), F.size("item"))
     best = F.array_max(F.transform(
         F.sequence(F.lit(1), F.greatest(F.size("same") - F.col("need") + 1, F.lit(1))),
         lambda i: F.aggregate(F.slice("same", i, F.col("need")), F.lit(0), lambda a, b: a + b)))
-    return hits.withColumn("start", start).withColumn("need", need).withColumn("low", low).withColumn("high", high).select(
-        "doc_id", "code", "item_id", "start", "need", same.alias("same")).withColumn("words_in_common", best).where(
-        F.col("words_in_common") >= F.ceil(F.col("need") * agree)).groupBy("doc_id", "code", "item_id", "start").agg(
-        F.max("words_in_common").alias("words_in_common"))
+    agreed = pairs.select("code", "item_id", "start", need.alias("need"), same.alias("same")).withColumn(
+        "words_in_common", best).where(F.col("words_in_common") >= F.ceil(F.col("need") * agree)).select(
+        "code", "item_id", "start", "words_in_common")
+    return hits.join(agreed, ["code", "item_id", "start"]).select("doc_id", "code", "item_id", "start", "words_in_common")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from tidyfeed.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of a source are laid end to end in parts of about this many rows.
-PART_ROWS = 20_000
+PART_ROWS = 1000
 #: Slots that one task lists at a time.
 LISTED = 100_000
 #: Primes for permutations of indexes; a source may have up to 2^33 blocks.
@@ -89,7 +89,7 @@ def mix_slots(plan: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
 def _prepared(docs: DataFrame, block_words: int, options: dict) -> tuple[DataFrame, DataFrame]:
     """Sized documents at their place in their source, and the plan of each source."""
     sized = materialize(docs.select("doc_id", "source", F.xxhash64("text").alias("code"), F.coalesce(
-        F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sized-documents")
+        F.size(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))), F.lit(0)).cast("long").alias("size")), "sized-documents")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), **options)
     length = F.greatest(F.least(F.lit(block_words), F.floor(F.col("source_size") / 64)), F.lit(1)).cast("long")
     plan = materialize(targets.withColumn("length", length).withColumn(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidyfeed.session import materialize
 
-QUERIES, CANDIDATES, STEP = 512, 4096, 64
+QUERIES, CANDIDATES, STEP = 512, 2048, 64
 
 
 def _pack(pivots: np.ndarray, width: int):
