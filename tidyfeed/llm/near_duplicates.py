@@ -1,34 +1,39 @@
 """Near-duplicate documents by banded MinHash, odd sketches and exact confirmation.
 
 Every document becomes the set of its distinct word shingles.  128 MinHash
-samples of the set are used twice: in bands of four they are bucket keys that
-bring similar documents together, and folded into a 512-bit parity bitmap (an
-odd sketch) they estimate the similarity of two documents from one XOR and a
-population count.  Pairs that pass the estimate are confirmed on the full sets.
+samples of the set, in bands of four, are bucket keys that bring similar
+documents together.  More samples, the smallest hash in each of 2,048 ranges,
+are folded into a parity bitmap (an odd sketch): one XOR and a population count
+of two bitmaps estimate how alike the sets are.  Pairs that pass the estimate
+are confirmed on the full sets.
 
 Documents with one shingle set count as one until the end, so thousands of
-copies cost one row each.  A bucket first links its members to a few leaders;
-only members still in different components are then compared with each other,
-inside a join whose condition holds the sketch test, so that a large group of
-near copies never becomes all its pairs.
+copies cost one row each.  A bucket first links its members to its first document;
+only members still in different components are then compared, first with a
+part of the others and then, where that has not joined them, with the rest.
+The sketch test is part of the join's condition, so that a large group of near
+copies never becomes all its pairs.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyfeed.llm import text as T
 from tidyfeed.operators.graph import connected_components
 from tidyfeed.session import materialize
 
-SAMPLES, BAND, BITS = 128, 4, 512
+SAMPLES, BAND = 128, 4
+#: Ranges that the odd sketch takes a sample from, and its bits.
+RANGES, BITS = 2048, 2048
+#: One of so many members of a bucket is compared with all others first, then more, then the rest.
+PARTS = (128, 16, 1)
 _seeds = T.mix(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64)).astype(np.uint32)
 _ADD, _TIMES = _seeds[:SAMPLES, None], _seeds[SAMPLES:, None] | np.uint32(1)
 
@@ -60,19 +65,32 @@ def band_keys(low: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def odd_sketches(low: np.ndarray) -> np.ndarray:
-    """Parity bitmaps of the samples as eight 64-bit words a document."""
-    at = T.mix((low.astype(np.uint64) << np.uint64(8)) + np.arange(SAMPLES, dtype=np.uint64)) % np.uint64(BITS)
-    cells = (at + np.arange(len(low), dtype=np.uint64)[:, None] * np.uint64(BITS)).ravel().astype(np.int64)
-    odd = (np.bincount(cells, minlength=len(low) * BITS) & 1).astype(np.uint8).reshape(len(low), BITS)
+def odd_sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """Parity bitmaps of the smallest value of each set in each range, as 64-bit words."""
+    values = np.concatenate([np.zeros(0, np.uint64), *sets])
+    of = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    cell = of * RANGES + (values >> np.uint64(64 - RANGES.bit_length() + 1)).astype(np.int64)
+    least = np.flatnonzero(np.diff(cell, prepend=-1))
+    at = of[least] * BITS + (T.mix(values[least]) % np.uint64(BITS)).astype(np.int64)
+    odd = (np.bincount(at, minlength=len(sets) * BITS) & 1).astype(np.uint8).reshape(len(sets), BITS)
     return np.packbits(odd, axis=1).view(np.int64)
 
 
-def most_odd_bits(threshold: float, sigmas: float = 5.0) -> int:
-    """Population count that sketches of sets at least ``threshold`` alike stay under, but for ``sigmas`` deviations."""
-    differ = SAMPLES * (1 - threshold) + sigmas * math.sqrt(SAMPLES * threshold * (1 - threshold))
-    flipped = BITS / 2 * (1 - (1 - 2 / BITS) ** (2 * differ))
-    return math.ceil(flipped + 2 * math.sqrt(flipped))
+def may_reach(threshold: float, sigmas: float = 4.5) -> Column:
+    """Whether sketches ``sa`` and ``sb`` of sets of ``na`` and ``nb`` values allow a similarity of ``threshold``.
+
+    The bound is the expected population count at the threshold, from how many
+    ranges the values fill, plus ``sigmas`` deviations for what sampling and
+    colliding bits may add.
+    """
+    union = (F.col("na") + F.col("nb")) / (1 + threshold)
+    load, part = union / RANGES, (1 + threshold) / 2
+    filled = RANGES * (1 - F.exp(-load))
+    single = RANGES * (F.exp(-load * part) - F.exp(-load)) / (1 - part)
+    differ = (1 - threshold) * (2 * filled - single)
+    noise = F.sqrt(4 * threshold * (1 - threshold) * filled * (1 - filled / union) + 2 * differ * differ / BITS)
+    odd = reduce(lambda x, y: x + y, (F.bit_count(F.col("sa")[i].bitwiseXOR(F.col("sb")[i])) for i in range(BITS // 64)))
+    return odd <= BITS / 2 * (1 - F.exp(-2 * differ / BITS)) + sigmas * noise + 2
 
 
 def _features(size: int):
@@ -85,7 +103,7 @@ def _features(size: int):
             yield pa.RecordBatch.from_arrays([
                 b.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                 *(pa.array(np.array([d[k] for d in digest], np.uint64).view(np.int64)) for k in (0, 1)),
-                wide(band_keys(low)), wide(odd_sketches(low))], ["doc_id", "n_shingles", "d1", "d2", "keys", "sketch"])
+                wide(band_keys(low)), wide(odd_sketches(sets))], ["doc_id", "n_shingles", "d1", "d2", "keys", "sketch"])
     return run
 
 
@@ -137,14 +155,14 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, threshold
         F.min(F.struct("doc_id", "keys", "sketch")).alias("r")).select("d1", "d2", "n_shingles", "r.*"),
         "shingle-classes")
     bands = classes.select("doc_id", F.explode("keys").alias("key"))
-    first = lambda k: F.min(F.struct(F.xxhash64("doc_id", F.lit(k)), "doc_id"))["doc_id"]
-    shared = materialize(bands.groupBy("key").agg(
-        F.count("*").alias("n"), F.min("doc_id").alias("l0"), first(1).alias("l1"), first(2).alias("l2")).where("n > 1"),
-        "shared-buckets")
+    shared = materialize(bands.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("leader")).where("n > 1"),
+                         "shared-buckets")
     members = materialize(bands.join(shared, "key"), "bucket-members")
-    near = reduce(lambda x, y: x + y, (F.bit_count(F.col("sa")[i].bitwiseXOR(F.col("sb")[i])) for i in range(BITS // 64))
-                  ) <= most_odd_bits(threshold)
-    side = lambda of, name, value: of.select(F.col("doc_id").alias(name), F.col(value).alias(f"s{name}"))
+    near = may_reach(threshold)
+
+    def side(of: DataFrame, name: str, value: str, *more: str) -> DataFrame:
+        return of.select(F.col("doc_id").alias(name), F.col(value).alias(f"s{name}"), *(
+            F.col(m).alias(f"{m[0]}{name}") for m in more))
 
     sets = materialize(own.join(members.select("doc_id").distinct(), "doc_id").mapInArrow(
         _sets(shingle_words), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, shingles binary"), "shingle-sets")
@@ -153,25 +171,32 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, threshold
         return pairs.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b").mapInArrow(
             _confirm(threshold), pairs.select("a", "b").schema)
 
-    led = members.select("doc_id", F.explode(F.array_distinct(F.array("l0", "l1", "l2"))).alias("l")).where(
-        "doc_id <> l").select(F.least("doc_id", "l").alias("a"), F.greatest("doc_id", "l").alias("b")).distinct()
-    led = led.join(side(classes, "a", "sketch"), "a").join(side(classes, "b", "sketch"), "b").where(near).select("a", "b")
+    led = members.where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
+    led = led.join(side(classes, "a", "sketch", "n_shingles"), "a").join(
+        side(classes, "b", "sketch", "n_shingles"), "b").where(near).select("a", "b")
     links = materialize(confirmed(led), "links")
     found = connected_components(links)
 
-    # Members of one bucket that are still apart are compared with each other.
-    placed = members.select("key", "doc_id").join(
-        found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("c"))
-    apart = placed.groupBy("key").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).where("lo < hi").select("key")
-    open_ = materialize(placed.join(apart, "key").join(classes.select("doc_id", "sketch"), "doc_id"), "open-buckets")
-    left, right = (open_.select(F.col("key").alias(f"k{k}"), F.col("doc_id").alias(k), F.col("c").alias(f"c{k}"),
-                                F.col("sketch").alias(f"s{k}")) for k in "ab")
-    rest = left.join(right, (F.col("ka") == F.col("kb")) & (F.col("ca") < F.col("cb")) & near).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = materialize(confirmed(rest), "links")
-    if not more.isEmpty():
-        found = connected_components(links.unionByName(more))
+    turn = lambda x: F.coalesce(*[F.when(F.pmod(F.xxhash64(x), F.lit(p)) == 0, F.lit(i)) for i, p in enumerate(PARTS)])
+    for i in range(len(PARTS)):
+        pick = (turn("a") == i) & ((turn("b") > i) | ((turn("b") == i) & (F.col("a") < F.col("b"))))
+        placed = members.select("key", "doc_id").join(
+            found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+            "key", "doc_id", F.coalesce("component", "doc_id").alias("c"))
+        apart = placed.groupBy("key").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).where("lo < hi").select("key")
+        still = materialize(placed.join(apart, "key").join(
+            classes.select("doc_id", "n_shingles", "sketch", "keys"), "doc_id"), "open-buckets")
+        left, right = (still.select(
+            F.col("key").alias(f"k{k}"), F.col("doc_id").alias(k), F.col("c").alias(f"c{k}"), F.col("sketch").alias(f"s{k}"),
+            F.col("n_shingles").alias(f"n{k}"), F.col("keys").alias(f"keys_{k}")) for k in "ab")
+        # A pair counts in the first bucket that it shares.
+        band = F.array_position("keys_a", F.col("ka")).cast("int") - 1
+        new = ~F.arrays_overlap(F.slice("keys_a", 1, band), F.slice("keys_b", 1, band))
+        pairs = left.join(right, (F.col("ka") == F.col("kb")) & (F.col("ca") != F.col("cb")) & pick & near & new).select("a", "b")
+        more = materialize(confirmed(pairs), "links")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            found = connected_components(links)
 
     grouped = classes.select("d1", "d2", "n_shingles", F.col("doc_id").alias("node")).join(
         found, "node", "left").select("d1", "d2", "n_shingles", F.coalesce("component", "node").alias("component"))

@@ -62,7 +62,7 @@ class WordCounter(dict):
                 at = end + 1 - length
                 if best is None or score[at] + own > best:
                     best, pieces = score[at] + own, count[at] + 1
-            if not any(length == 1 for length, _ in ending[end]) and (best is None or score[end] + self.unknown > best):
+            if (not ending[end] or ending[end][-1][0] > 1) and (best is None or score[end] + self.unknown > best):
                 best = score[end] + self.unknown
                 pieces = count[end] + (len(word[end].encode("utf-8", "replace")) if self.bytes else not open_[end])
                 open_[end + 1] = True
