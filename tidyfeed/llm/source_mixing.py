@@ -134,10 +134,11 @@ def mixed_blocks(docs: DataFrame, block_words: int = 1024, shard_blocks: int = 1
     :func:`words_taken`.
     """
     placed, plan = _prepared(docs, block_words, options)
+    # Both sides have one hashed key, so the texts move once; a repeated row stands once for each place it has.
     own = docs.where(F.col("text").isNotNull()).select(
-        F.col("doc_id").alias("id"), F.xxhash64("text").alias("c"), F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("w"))
-    # A repeated row stands once for each place it has.
-    texts = placed.join(own.dropDuplicates(["id", "c"]), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("code") == F.col("c")))
+        F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("code"), "text").dropDuplicates(["id", "code"])
+    texts = placed.withColumn("id", F.xxhash64("doc_id")).join(own, ["id", "code"]).withColumn(
+        "w", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
     pieces = _pieces(texts, "doc_id", "source", "w").select(
         "n", "block", "doc_id", "source", F.col("begin").alias("part"),
         F.array_join(F.slice("w", F.col("skip").cast("int") + 1, F.col("words").cast("int")), " ").alias("text"))
