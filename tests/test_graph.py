@@ -84,6 +84,13 @@ def test_connected_components_matches_union_find(spark):
     assert {r.node: r.component for r in got.collect()} == brute_components(edges)
 
 
+def test_connected_components_of_a_long_chain(spark):
+    """Each post quotes the one before it, and the last also quotes the first."""
+    path = [1, *range(60, 1, -1)]
+    got = connected_components(spark.createDataFrame(list(zip(path, path[1:])), "a bigint, b bigint"))
+    assert {(r.node, r.component) for r in got.collect()} == {(n, 1) for n in path}
+
+
 def test_pagerank_matches_power_iteration(spark):
     nodes = list(range(6))
     edges = [(0, 1, 2.0), (1, 2, 1.0), (2, 0, 1.0), (2, 1, 3.0), (3, 2, 1.0)]  # 4 and 5 have no out-edges

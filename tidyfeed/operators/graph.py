@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidyfeed.session import materialize
 
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
@@ -138,7 +139,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     Each node passes ``damping`` of its rank to its targets in proportion to
     edge weight; nodes without outgoing edges spread theirs evenly over all
     nodes; everyone receives ``(1 - damping) / N``.  Iterates until the
-    largest relative change of a rank is below ``tol``.
+    largest relative change of a rank is below ``tol``; raises if ``max_iter``
+    rounds do not get there.
     """
     n = nodes.count()
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out"))
@@ -159,8 +161,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         ranks = nxt.drop("old")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} rounds")
 
 
 def label_propagation(edges: DataFrame, max_rounds: int = 30) -> DataFrame:

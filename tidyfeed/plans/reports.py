@@ -179,7 +179,7 @@ def reference_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def follower_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded authors by order of magnitude of followers (NULL followers in their own bucket)."""
     m = _model(spark, tables_dir, with_authors=True)
-    bucket = F.floor(F.log10(F.col("follower_count") + F.lit(1))).cast("int")
+    bucket = F.floor(F.log10(F.col("follower_count").cast("bigint") + 1)).cast("int")
     return m.loaded_authors.groupBy(bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("authors"), F.min("follower_count").alias("min_followers"),
         F.max("follower_count").alias("max_followers"))
