@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.fixtures import AUTHOR_LINES, EXPECTED, POST_LINES, line_frame
 from tidyfeed.plans import pipeline
-from tidyfeed.plans.incremental import finish, load_days
+from tidyfeed.plans.incremental import load_days
 from tidyfeed.plans.tables import TABLE_NAMES, FeedModel
 
 
@@ -74,7 +74,7 @@ def test_daily_load_ends_equal_to_full_load(spark):
     assert [r.new_conversations for r in log] == [2, 0, 2]
     assert [r.total_conversations for r in log] == [2, 2, 4]
     assert sum(r.new_authors for r in log) == 4
-    built = finish(spark, target)
+    built = read_tables(spark, target)
     full = FeedModel(posts, authors).tables()
     for t in TABLE_NAMES:
         assert rows(built[t].select(*full[t].columns)) == rows(full[t]), t

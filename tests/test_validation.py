@@ -33,6 +33,9 @@ BAD_POSTS = {
     "null line": "null",
     "trailing text": POST_LINES[0] + " x",
     "two objects": POST_LINES[0] + " " + POST_LINES[0],
+    "closed early": POST_LINES[0] + ",0],{}",
+    "id with a fraction": post_with(lambda o: o.update(id=7.0)),
+    "like_count with a fraction": post_with(lambda o: o["public_metrics"].update(like_count=7.0)),
     "duplicate key": POST_LINES[0][:-1] + ',"id":"5"}',
     "id not a number": post_with(lambda o: o.update(id="abc")),
     "id too large": post_with(lambda o: o.update(id="9223372036854775808")),

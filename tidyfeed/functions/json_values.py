@@ -29,8 +29,8 @@ def is_blank(line: Column) -> Column:
 
 
 def wrap_line(line: Column) -> Column:
-    """Parse of the line placed as the first element of a two-element array (see :func:`parse_object`)."""
-    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(",0]")))
+    """Parse of an array of the line and the line's own hash (see :func:`parse_object`)."""
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), F.xxhash64(line).cast("string"), F.lit("]")))
 
 
 def parse_object(line: Column, wrapped: Column | None = None) -> Column:
@@ -38,16 +38,15 @@ def parse_object(line: Column, wrapped: Column | None = None) -> Column:
 
     The line is wrapped as the first element of a two-element array before
     parsing.  A plain parse stops after the first complete value and would
-    accept trailing text; inside the array, trailing text either breaks the
-    syntax, closes the array early or adds elements, all of which are caught
-    here.  Duplicate keys at any depth make the parse return NULL.  Pass the
+    accept trailing text; inside the array, trailing text breaks the syntax or
+    moves the line's hash away from the second place, where it is looked for.  Duplicate keys at any depth make the parse return NULL.  Pass the
     result of :func:`wrap_line` as ``wrapped`` when it is already a column.
     """
     if wrapped is None:
         wrapped = wrap_line(line)
     single = (
         wrapped.isNotNull()
-        & F.variant_get(wrapped, "$[1]", "variant").isNotNull()
+        & F.coalesce(F.try_variant_get(wrapped, "$[1]", "bigint") == F.xxhash64(line), F.lit(False))
         & F.variant_get(wrapped, "$[2]", "variant").isNull()
         & line.rlike(f"^{JSON_SPACE}*\\{{")
         & line.rlike(f"\\}}{JSON_SPACE}*$")
@@ -91,8 +90,12 @@ def _integer_text(t: Column) -> Column:
 
 
 def integer_value(v: Column, path: str, sql_type: str) -> Column:
-    """Integer from a JSON integer or digit string, NULL if absent, null or out of range."""
-    return _integer_text(json_text(v, path)).try_cast(sql_type)
+    """Integer from a JSON integer or digit string, NULL if absent, null or out of range.
+
+    A number written with a fraction, such as ``7.0``, is a decimal and not an integer.
+    """
+    whole = F.schema_of_variant(node(v, path)).isin("BIGINT", "STRING")
+    return F.when(whole, _integer_text(json_text(v, path))).try_cast(sql_type)
 
 
 def checked_integer(v: Column, path: str, sql_type: str) -> Column:

@@ -11,6 +11,16 @@ NUL = "\x00"
 SHORT_ESCAPES = {"\b": "\\b", "\f": "\\f", "\n": "\\n", "\r": "\\r", "\t": "\\t"}
 
 
+def utc_day(instant: Column) -> Column:
+    """UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
+
+
+def utc_hour(instant: Column) -> Column:
+    """Start of a timestamp's UTC hour, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 3600) * 3600)
+
+
 def strip_nul(text: Column) -> Column:
     """Remove every U+0000, which relational text columns cannot hold."""
     return F.replace(text, F.lit(NUL), F.lit(""))

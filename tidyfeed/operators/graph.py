@@ -25,7 +25,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _jump(state: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _jump(state: DataFrame) -> DataFrame:
     """Pointer jumping over ``(node, end, anc, dist, lo)``; ``anc`` NULL marks a finished walk.
 
     ``anc`` is the node ``dist`` steps up (NULL once the walk has ended at
@@ -42,9 +42,7 @@ def _jump(state: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     covered = 1
     open_walks = state.where(F.col("anc").isNotNull()).count()
-    for _ in range(max_rounds):
-        if open_walks == 0:
-            break
+    while open_walks:
         nxt = state.select(F.col("node").alias("anc"), F.col("anc").alias("n_anc"), F.col("end").alias("n_end"),
                            F.col("dist").alias("n_dist"), F.col("lo").alias("n_lo"))
         joined = state.join(nxt, "anc", "left")

@@ -32,12 +32,10 @@ def resolve_to_dictionary(uses: DataFrame, dictionary: DataFrame, value: str,
 
 def missing_keys(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Distinct non-null ``fk`` values of ``child`` that ``parent`` lacks (anti-join)."""
-    refs = child.where(F.col(fk).isNotNull()).select(F.col(fk).alias("_k"))
-    return (refs.join(parent.select(F.col(pk).alias("_k")), "_k", "left_anti")
-            .distinct().withColumnRenamed("_k", fk))
+    refs = child.where(F.col(fk).isNotNull()).select(F.col(fk).alias("_k")).distinct()
+    return refs.join(parent.select(F.col(pk).alias("_k")), "_k", "left_anti").withColumnRenamed("_k", fk)
 
 
-def insert_if_absent(existing: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """Existing rows unchanged plus incoming rows whose key is new."""
-    new = incoming.join(existing.select(key), key, "left_anti")
-    return existing.unionByName(new, allowMissingColumns=True)
+def absent_from(existing: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """Incoming rows whose key ``existing`` lacks."""
+    return incoming.join(existing.select(key), key, "left_anti")

@@ -9,15 +9,14 @@ Each day's usable lines are staged once, then appended:
 * new domains, entities and dictionary tags; hashtag uses are resolved
   against the dictionary as it stands after the day.
 
-A day's rows go to a ``load_day=<date>`` folder of each table, written with
-overwrite: re-running a day replaces its own rows, so a stopped load can be
-restarted from any day.  Independent appends of one day run as concurrent
+A day's rows go to a new ``load_day=<date>`` folder of each table.  Nothing
+stored is replaced: a stopped load starts again with a new target.  Independent appends of one day run as concurrent
 Spark jobs.
 
 Two tables depend on the whole load and are derived, not appended: the kept
 references (an edge may find its parent on a later day) and the id-only
-author stubs (an author line may arrive after the first post).  After the
-last day, every table equals the one a single full run produces.
+author stubs (an author line may arrive after the first post).  :func:`finish`
+writes both after the last day, and every table then equals the one a single full run produces.
 """
 
 from __future__ import annotations
@@ -27,10 +26,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyfeed.functions.scalars import utc_day
 from tidyfeed.operators.keys import dictionary_by_first_use, resolve_to_dictionary
 from tidyfeed.plans import staging
 from tidyfeed.plans.pipeline import in_parallel, path_exists
-from tidyfeed.plans.tables import CHILD_ARRAYS, FeedModel
+from tidyfeed.plans.tables import CHILD_ARRAYS, TABLE_NAMES, FeedModel
 
 DAY = "load_day"
 CHILD_TABLES = {"annotations": "annotations", "links": "links", "staged_references": "references",
@@ -55,7 +55,7 @@ class DailyTables:
         return self.spark.read.parquet(self.path(name)).where(F.col(DAY) < F.lit(day)).drop(DAY)
 
     def append(self, name: str, day, df: DataFrame) -> int:
-        df.write.mode("overwrite").parquet(self.path(name, day))
+        df.write.parquet(self.path(name, day))
         return self.spark.read.parquet(self.path(name, day)).count()
 
     def read(self, name: str) -> DataFrame:
@@ -71,10 +71,10 @@ def append_day(spark: SparkSession, target: str, day, post_lines: DataFrame, aut
     t = DailyTables(spark, target)
     stage = os.path.join(target, "_stage", f"{DAY}={day}")
     in_parallel({
-        "posts": lambda: staging.post_records(staging.stage_posts(post_lines)).write.mode("overwrite").parquet(
+        "posts": lambda: staging.post_records(staging.stage_posts(post_lines)).write.parquet(
             stage + "/posts"),
-        "authors": lambda: staging.author_records(staging.stage_authors(author_lines)).write.mode(
-            "overwrite").parquet(stage + "/authors"),
+        "authors": lambda: staging.author_records(staging.stage_authors(author_lines)).write.parquet(
+            stage + "/authors"),
     })
     m = FeedModel.from_records(spark.read.parquet(stage + "/posts"), spark.read.parquet(stage + "/authors"))
 
@@ -111,32 +111,32 @@ def append_day(spark: SparkSession, target: str, day, post_lines: DataFrame, aut
 
 
 def finish(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    """The ten tables after the last day, with kept references and author stubs derived."""
+    """Write the two tables that depend on the whole load, and return all ten as stored."""
     t = DailyTables(spark, target)
     convs = t.read("conversations")
     model = FeedModel.from_records(None, None)
     model.__dict__["conversations"] = convs
     model.__dict__["loaded_authors"] = t.read("loaded_authors")
-    out = {n: t.read(n) for n in ["annotations", "links", "context_annotations", "context_domains",
-                                  "context_entities", "conversation_hashtags", "hashtags"]}
-    out["conversations"] = convs
-    out["authors"] = model.authors
-    out["conversation_references"] = t.read("staged_references").join(
+    references = t.read("staged_references").join(
         convs.select(F.col("id").alias("parent_id")), "parent_id", "left_semi").select(
         "id", "conversation_id", "parent_id", "type")
-    return out
+    in_parallel({"authors": lambda: model.authors.write.parquet(t.path("authors")),
+                 "references": lambda: references.write.parquet(t.path("conversation_references"))})
+    return {name: t.read(name) for name in TABLE_NAMES}
 
 
 LOG_SCHEMA = "delivery_date date, new_conversations bigint, new_authors bigint, total_conversations bigint"
 
 
 def load_days(spark: SparkSession, post_lines: DataFrame, author_lines: DataFrame, target: str) -> DataFrame:
-    """Load every delivery day in order; returns one row per day that delivered lines.
+    """Load every delivery day in order into a new ``target``; returns one row per day that delivered lines.
+
+    Afterwards ``<target>/tables`` holds all ten tables.
 
     The list of days (one value per delivery date) is the only thing brought
     to the driver, besides a few counts per day.
     """
-    day_of = F.to_date("delivered_at")
+    day_of = utc_day(F.col("delivered_at"))
     days = sorted({r[0] for r in post_lines.select(day_of).union(author_lines.select(day_of)).distinct().collect()})
     offsets = {k: 0 for k in CHILD_ARRAYS}
     log, total = [], 0
@@ -145,4 +145,6 @@ def load_days(spark: SparkSession, post_lines: DataFrame, author_lines: DataFram
                          author_lines.where(day_of == F.lit(day)), offsets)
         total += got["new_conversations"]
         log.append((day, got["new_conversations"], got["new_authors"], total))
+    if days:
+        finish(spark, target)
     return spark.createDataFrame(log, LOG_SCHEMA)

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tidyfeed.plans.tables import FeedModel
+from tidyfeed.functions.scalars import utc_day, utc_hour
+from tidyfeed.plans.tables import FeedModel, array_size
 
 
 def _model(spark: SparkSession, tables_dir: str, with_authors: bool = False) -> FeedModel:
@@ -29,7 +30,7 @@ def _model(spark: SparkSession, tables_dir: str, with_authors: bool = False) ->
 
 
 def _day(c: str = "created_at") -> Column:
-    return F.to_date(F.col(c)).alias("day")
+    return utc_day(F.col(c)).alias("day")
 
 
 def _ranked(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
@@ -47,12 +48,8 @@ def _share(part: Column, whole: Column) -> Column:
 def daily_feed_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per UTC day: posts, authors, hashtag uses, links, annotations, sensitive share."""
     m = _model(spark, tables_dir)
-    per_conv = (
-        m.conversation_hashtags.select("conversation_id", F.lit(1).alias("h"), F.lit(0).alias("l"), F.lit(0).alias("a"))
-        .unionByName(m.links.select("conversation_id", F.lit(0).alias("h"), F.lit(1).alias("l"), F.lit(0).alias("a")))
-        .unionByName(m.annotations.select("conversation_id", F.lit(0).alias("h"), F.lit(0).alias("l"), F.lit(1).alias("a")))
-        .groupBy("conversation_id")
-        .agg(F.sum("h").alias("h"), F.sum("l").alias("l"), F.sum("a").alias("a")))
+    per_conv = m.posts.groupBy(F.col("id").alias("conversation_id")).agg(
+        *[F.sum(array_size(a)).alias(k) for k, a in (("h", "tags"), ("l", "urls"), ("a", "annotations"))])
     convs = m.conversations.select("id", "author_id", "possibly_sensitive", _day())
     joined = convs.join(per_conv, convs["id"] == per_conv["conversation_id"], "left")
     return joined.groupBy("day").agg(
@@ -109,17 +106,17 @@ def dominant_accounts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_post_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts and active authors per UTC hour of creation."""
     m = _model(spark, tables_dir)
-    return m.conversations.groupBy(F.date_trunc("hour", "created_at").alias("hour")).agg(
+    return m.conversations.groupBy(utc_hour(F.col("created_at")).alias("hour")).agg(
         F.count(F.lit(1)).alias("posts"), F.countDistinct("author_id").alias("authors"))
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery day: lines, usable lines, lines over 24 h late and the largest delay."""
     m = _model(spark, tables_dir)
-    lines = m.post_lines.groupBy(F.to_date("delivered_at").alias("delivery_date")).agg(
+    lines = m.post_lines.groupBy(utc_day(F.col("delivered_at")).alias("delivery_date")).agg(
         F.count(F.lit(1)).alias("lines"))
     delay_hours = (F.unix_micros(F.col("delivered_at")) - F.unix_micros(F.col("created_at"))) / F.lit(3.6e9)
-    usable = m.posts.groupBy(F.to_date("delivered_at").alias("delivery_date")).agg(
+    usable = m.posts.groupBy(utc_day(F.col("delivered_at")).alias("delivery_date")).agg(
         F.count(F.lit(1)).alias("usable"),
         F.count_if(delay_hours > 24).alias("late"),
         F.max(delay_hours).alias("max_delay_hours"))
@@ -217,7 +214,7 @@ def top_authors_by_engagement(spark: SparkSession, tables_dir: str) -> DataFrame
     per_author = m.conversations.groupBy("author_id").agg(
         F.count(F.lit(1)).alias("posts"), F.sum(engagement).alias("engagement"))
     top = _ranked(per_author, [F.col("engagement").desc(), F.col("author_id").asc()], 50)
-    names = m.authors.select(F.col("id").alias("author_id"), "username")
+    names = m.loaded_authors.select(F.col("id").alias("author_id"), "username")
     return top.join(names, "author_id", "left").select("rank", "author_id", "username", "posts", "engagement")
 
 
@@ -225,8 +222,8 @@ def missing_author_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posting authors the author feed never delivered, with their number of posts."""
     m = _model(spark, tables_dir, with_authors=True)
     loaded = m.loaded_authors.select(F.col("id").alias("author_id"))
-    return (m.conversations.join(loaded, "author_id", "left_anti")
-            .groupBy("author_id").agg(F.count(F.lit(1)).alias("posts")))
+    posting = m.conversations.groupBy("author_id").agg(F.count(F.lit(1)).alias("posts"))
+    return posting.join(loaded, "author_id", "left_anti")
 
 
 # --- rankings --------------------------------------------------------------------------

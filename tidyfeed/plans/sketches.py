@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyfeed.functions.scalars import utc_day
 from tidyfeed.operators.minhash import near_duplicate_pairs
 from tidyfeed.plans.tables import FeedModel
 
@@ -30,7 +31,7 @@ def _distinct_estimate(col: str):
 def approx_daily_distinct_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct posting authors per UTC day of creation."""
     m = FeedModel.from_dir(spark, tables_dir, with_authors=False)
-    return m.conversations.groupBy(F.to_date("created_at").alias("day")).agg(
+    return m.conversations.groupBy(utc_day(F.col("created_at")).alias("day")).agg(
         _distinct_estimate("author_id").alias("authors"))
 
 

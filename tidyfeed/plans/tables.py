@@ -45,7 +45,8 @@ CHILD_ARRAYS = {"annotations": "annotations", "links": "urls", "references": "re
                 "context": "ctx", "hashtags": "tags"}
 
 
-def _size(c: str) -> Column:
+def array_size(c: str) -> Column:
+    """Elements of an array column, 0 for NULL."""
     return F.when(F.col(c).isNotNull(), F.size(c)).otherwise(F.lit(0))
 
 
@@ -117,7 +118,7 @@ class FeedModel:
     def numbered(self) -> DataFrame:
         """Usable lines with each child kind's numbering base (children on earlier lines)."""
         lines = self.posts.select("seq", F.col("id").alias("conversation_id"), *CHILD_ARRAYS.values())
-        return with_arrival_offsets(lines, {k: _size(a) for k, a in CHILD_ARRAYS.items()},
+        return with_arrival_offsets(lines, {k: array_size(a) for k, a in CHILD_ARRAYS.items()},
                                     bucket_lines=self.bucket_lines)
 
     def _children(self, kind: str) -> DataFrame:
