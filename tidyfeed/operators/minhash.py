@@ -34,9 +34,9 @@ from tidyfeed.session import materialize
 WHITE_SPACE = r"(?U)\s+"
 
 
-def word_set(text: Column) -> Column:
-    """Distinct lower-cased words of ``text``, sorted, split on Unicode white space."""
-    words = F.filter(F.split(F.lower(text), WHITE_SPACE), lambda w: w != F.lit(""))
+def word_set(text: Column, white_space: str = WHITE_SPACE) -> Column:
+    """Distinct lower-cased words of ``text``, sorted, split on Unicode white space by default."""
+    words = F.filter(F.split(F.lower(text), white_space), lambda w: w != F.lit(""))
     return F.array_sort(F.array_distinct(words))
 
 
@@ -90,6 +90,25 @@ def jaccard(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
+def similar_sets(sets: DataFrame, threshold: float, bands: int = 20, rows: int = 6) -> DataFrame:
+    """``(set_a, set_b, similarity)`` for ``set_a < set_b`` with Jaccard >= ``threshold``.
+
+    ``sets`` has a unique ``set_id`` and distinct, non-empty ``words`` in each
+    row; it is read several times, so pass a stored table.
+    """
+    signed = sets.select("set_id", minhash_signature(F.col("words"), bands * rows).alias("sig"))
+    buckets = signed.select("set_id", F.explode(band_keys(F.col("sig"), bands, rows)).alias("bucket"))
+    candidates = (buckets.select("bucket", F.col("set_id").alias("set_a"))
+                  .join(buckets.select("bucket", F.col("set_id").alias("set_b")), "bucket")
+                  .where(F.col("set_a") < F.col("set_b"))
+                  .select("set_a", "set_b").distinct())
+    return (candidates
+            .join(sets.select(F.col("set_id").alias("set_a"), F.col("words").alias("words_a")), "set_a")
+            .join(sets.select(F.col("set_id").alias("set_b"), F.col("words").alias("words_b")), "set_b")
+            .select("set_a", "set_b", jaccard(F.col("words_a"), F.col("words_b")).alias("similarity"))
+            .where(F.col("similarity") >= threshold))
+
+
 def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, min_words: int = 5,
                          bands: int = 20, rows: int = 6) -> DataFrame:
     """``(id_a, id_b, similarity)`` for ``id_a < id_b`` whose word sets have Jaccard >= ``threshold``.
@@ -100,23 +119,11 @@ def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, min_words: int
     words = (docs.select("id", word_set(F.col("text")).alias("words"))
              .where(F.size("words") >= min_words)
              .withColumn("set_key", F.xxhash64("words")))
-    # Sets and members are each read three times below; compute and store them once.
+    # Sets and members are each read several times below; compute and store them once.
     sets = materialize(words.groupBy("set_key", "words").agg(F.min("id").alias("set_id")), "word-sets")
     members = materialize(words.join(sets, ["set_key", "words"]).select("id", "set_id"), "word-set-members")
 
-    signed = sets.select("set_id", "words", minhash_signature(F.col("words"), bands * rows).alias("sig"))
-    buckets = signed.select("set_id", F.explode(band_keys(F.col("sig"), bands, rows)).alias("bucket"))
-    candidates = (buckets.select("bucket", F.col("set_id").alias("set_a"))
-                  .join(buckets.select("bucket", F.col("set_id").alias("set_b")), "bucket")
-                  .where(F.col("set_a") < F.col("set_b"))
-                  .select("set_a", "set_b").distinct())
-    set_words = sets.select("set_id", "words")
-    checked = (candidates
-               .join(set_words.select(F.col("set_id").alias("set_a"), F.col("words").alias("words_a")), "set_a")
-               .join(set_words.select(F.col("set_id").alias("set_b"), F.col("words").alias("words_b")), "set_b")
-               .select("set_a", "set_b", jaccard(F.col("words_a"), F.col("words_b")).alias("similarity"))
-               .where(F.col("similarity") >= threshold))
-
+    checked = similar_sets(sets, threshold, bands, rows)
     across = (checked
               .join(members.select(F.col("set_id").alias("set_a"), F.col("id").alias("x")), "set_a")
               .join(members.select(F.col("set_id").alias("set_b"), F.col("id").alias("y")), "set_b")

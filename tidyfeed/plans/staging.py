@@ -166,6 +166,20 @@ def author_rules(v: Column) -> list[tuple[str, Column]]:
     ]
 
 
+def recheck_rules(v: Column) -> list[tuple[str, Column]]:
+    """Usability rules of a notice about a post that was looked up again."""
+    status = J.text_value(v, "$.status")
+    counters = F.lit(True)
+    for k in POST_COUNTERS:
+        counters = counters & J.integer_ok(v, f"$.public_metrics.{k}", "int", nullable=True)
+    return [
+        ("not one JSON object", v.isNull()),
+        ("id not a 64-bit integer", J.integer_value(v, "$.id", "bigint").isNull()),
+        ("status neither available nor gone", ~(J.is_string(v, "$.status") & status.isin("available", "gone"))),
+        ("counter not a 32-bit integer", (status == "available") & ~counters),
+    ]
+
+
 def _stage(lines: DataFrame, rules) -> DataFrame:
     parsed = _parsed(lines)
     v = F.col("_obj")
@@ -183,6 +197,11 @@ def stage_authors(lines: DataFrame) -> DataFrame:
     return _stage(lines, author_rules)
 
 
+def stage_rechecks(lines: DataFrame) -> DataFrame:
+    """Recheck lines with their parsed object ``_obj`` and ``reason`` (NULL when usable)."""
+    return _stage(lines, recheck_rules)
+
+
 def _emit_when(condition: Column, fields: list[Column]) -> Column:
     """Generator input: a one-element array of ``fields`` when ``condition`` holds, else NULL."""
     return F.inline(F.when(condition, F.array(F.struct(*fields))))
@@ -254,6 +273,17 @@ def post_records(staged: DataFrame) -> DataFrame:
     ]))
 
 
+def recheck_records(staged: DataFrame) -> DataFrame:
+    """``seq, delivered_at, id, status`` and the four counters of the usable recheck lines."""
+    v = F.col("_obj")
+    return staged.select(_emit_when(F.col("reason").isNull(), [
+        F.col("seq"), F.col("delivered_at"),
+        J.checked_integer(v, "$.id", "bigint").alias("id"),
+        J.text_value(v, "$.status").alias("status"),
+        *[J.checked_integer(v, f"$.public_metrics.{k}", "int").alias(k) for k in POST_COUNTERS],
+    ]))
+
+
 def author_records(staged: DataFrame) -> DataFrame:
     """Typed author rows of the usable lines, one per line, formatted for the authors table.
 

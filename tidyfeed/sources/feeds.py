@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 POST_LINES = "post_lines"
 AUTHOR_LINES = "author_lines"
 AUTHOR_STORE = "author_store"
+PARTNER_LINES = "partner_lines"
+RECHECK_LINES = "recheck_lines"
 
 LINE_SCHEMA = "seq bigint, source_file string, delivered_at timestamp, line string"
 
@@ -53,6 +55,16 @@ def read_author_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_lines(spark, table_path(tables_dir, AUTHOR_LINES))
 
 
+def read_partner_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the second post feed."""
+    return read_lines(spark, table_path(tables_dir, PARTNER_LINES))
+
+
+def read_recheck_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that tell how posts stood when they were looked up again."""
+    return read_lines(spark, table_path(tables_dir, RECHECK_LINES))
+
+
 def read_author_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, AUTHOR_STORE))
 
