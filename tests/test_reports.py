@@ -99,6 +99,7 @@ EXPECTED = {
         ("pk_conversations", "100", 2), ("unique_tag", "spark", 3)],
     reports.feed_file_report: [("authors/0", 6, 0, 0, 0, 1), ("feed/batch-0.jsonl.gz", 5, 0, 0, 0, 1)],
     sketches.approx_daily_distinct_authors: [(DAY, 4)],
+    sketches.approx_top_hashtags: [(1, "spark", 3), (2, "Spark", 1), (5, "etl", 1), (7, "late", 1)],
 }
 THREAD = {
     reports.entity_cooccurrence: [(500, 501, 5)],

@@ -25,10 +25,3 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str],
     best = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload])).alias("_first")
     return df.groupBy(*keys).agg(best).select(
         *keys, *[F.col(f"_first.{c}").alias(c) for c in cols])
-
-
-def duplicate_groups(df: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Keys that occur more than once, with their row count and first position."""
-    return (df.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("rows"), F.min(order).alias("first_" + order))
-            .where(F.col("rows") > 1))

@@ -5,8 +5,8 @@
   errors); sketches merge across partitions, so nothing per author is shuffled;
 * quantiles use ``percentile_approx`` with accuracy 10,000, a rank error of
   at most 0.01% of the group size;
-* heavy hitters count uses per tag with a map-side partial aggregate and keep
-  tags above a threshold between the reporting and exclusion bounds;
+* heavy hitters come from a frequent-items sketch of 10,000 tracked tags, whose
+  counts are off by at most about 0.02% of all uses;
 * near-duplicate posts use MinHash banding to find candidates and check each
   candidate exactly, so only recall is approximate.
 """
@@ -22,6 +22,7 @@ from tidyfeed.plans.tables import FeedModel
 
 HLL_LG_K = 16
 QUANTILE_ACCURACY = 10000
+TRACKED_TAGS = 10000
 
 
 def _distinct_estimate(col: str):
@@ -58,18 +59,18 @@ def approx_top_hashtags(spark: SparkSession, tables_dir: str, report: float = 0.
                         exclude: float = 0.0025) -> DataFrame:
     """Heavy-hitter tags: every tag with at least ``report`` of all uses, none below ``exclude``.
 
-    Counts are map-side combined per tag, so memory per task is bounded by the
-    tags a partition holds; the threshold sits midway between the two bounds.
-    The total number of uses is computed first, as one scalar.
+    Tags are counted in a frequent-items sketch, whose size does not depend on
+    how many tags there are; the threshold sits midway between the two bounds.
+    Only uses of the reported tags are then read for their dictionary ids.
     """
     m = FeedModel.from_dir(spark, tables_dir, with_authors=False)
-    uses = m.conversation_hashtags.where(F.col("hashtag_id").isNotNull())
-    per_tag = uses.groupBy("hashtag_id").agg(F.count(F.lit(1)).alias("uses"))
-    total = uses.agg(F.count(F.lit(1))).first()[0]
-    threshold = (report + exclude) / 2 * total
-    heavy = per_tag.where(F.col("uses") >= F.lit(threshold))
-    tags = m.hashtags.select(F.col("id").alias("hashtag_id"), "tag")
-    return heavy.join(tags, "hashtag_id").select("hashtag_id", "tag", "uses")
+    uses = m.posts.select(F.explode("tags").alias("tag")).where(F.col("tag").isNotNull())
+    # No more than 1 / exclude tags can reach the lower bound.
+    most = F.expr(f"approx_top_k(tag, {round(1 / exclude)}, {TRACKED_TAGS})")
+    heavy = uses.agg(F.count(F.lit(1)).alias("total"), most.alias("_top")).select("total", F.inline("_top")).where(
+        F.col("count") >= (report + exclude) / 2 * F.col("total")).select(F.col("item").alias("tag"), F.col("count").alias("uses"))
+    return m.hashtag_uses.join(F.broadcast(heavy), "tag").groupBy("tag", "uses").agg(
+        F.min("id").alias("hashtag_id")).select("hashtag_id", "tag", "uses")
 
 
 def near_duplicate_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
