@@ -22,6 +22,10 @@ from tidyfeed.llm import text as T
 
 DIMENSIONS = 1024
 CLASSES = 64
+#: Bytes of text looked at together; arrays about them take some eighty times as much.
+PIECE = 1 << 20
+#: Trigram vectors built at once.
+VECTORS = 2048
 
 
 @cache
@@ -37,11 +41,24 @@ def letter_classes() -> np.ndarray:
 
 
 @cache
-def trigram_vectors() -> np.ndarray:
-    """The bound vector of each of the 64^3 trigrams, as a column of bytes."""
+def pair_vectors() -> tuple[np.ndarray, np.ndarray]:
+    """The bound vector of each pair of letters, ready for a third, and each letter's own."""
     letters = np.random.default_rng(11).choice(np.array([-1, 1], np.int8), (CLASSES, DIMENSIONS))
-    pairs = np.roll(letters, 2, axis=1)[:, None] * np.roll(letters, 1, axis=1)[None]
-    return (pairs[:, :, None] * letters[None, None]).reshape(-1, DIMENSIONS)
+    return (np.roll(letters, 2, axis=1)[:, None] * np.roll(letters, 1, axis=1)[None]).reshape(-1, DIMENSIONS), letters
+
+
+def bundled(counts: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """For each row of ``counts``, the sum of the vectors of the trigrams ``codes``, so often each.
+
+    Vectors are built from those of the letters, some at a time: a table of all
+    trigrams would take 256 MB in every worker.
+    """
+    pairs, letters = pair_vectors()
+    out = np.zeros((len(counts), DIMENSIONS), np.float32)
+    for lo in range(0, len(codes), VECTORS):
+        some = codes[lo:lo + VECTORS]
+        out += counts[:, lo:lo + VECTORS].astype(np.float32) @ (pairs[some // CLASSES] * letters[some % CLASSES]).astype(np.float32)
+    return out
 
 
 def trigrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,16 +81,13 @@ def trigrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def bundles(code: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
-    """The summed trigram vectors of each row."""
+    """The summed trigram vectors of each row; ``row`` is sorted."""
     out = np.zeros((rows, DIMENSIONS), np.float32)
     for lo in range(0, rows, 64):
         x, y = np.searchsorted(row, [lo, lo + 64])
-        seen = np.flatnonzero(np.bincount(code[x:y], minlength=CLASSES ** 3))
-        slot = np.zeros(CLASSES ** 3, np.int64)
-        slot[seen] = np.arange(len(seen))
         n = min(64, rows - lo)
-        counts = np.bincount((row[x:y] - lo) * len(seen) + slot[code[x:y]], minlength=n * len(seen))
-        out[lo:lo + n] = counts.reshape(n, -1).astype(np.float32) @ trigram_vectors()[seen].astype(np.float32)
+        seen, at = np.unique(code[x:y], return_inverse=True)
+        out[lo:lo + n] = bundled(np.bincount((row[x:y] - lo) * len(seen) + at, minlength=n * len(seen)).reshape(n, -1), seen)
     return out
 
 
@@ -86,16 +100,17 @@ def language_profiles(docs: DataFrame, most_languages: int = 1000) -> dict[str,
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
-        for b in T.pieces(batches, "text"):
+        for b in T.pieces(batches, "text", PIECE):
             code, row = trigrams(b.column("text"))
             names = b.column("lang").dictionary_encode()
             of = names.indices.to_numpy()[row]
-            for k, name in enumerate(names.dictionary.to_pylist()):
-                counts = np.bincount(code[of == k], minlength=CLASSES ** 3)
-                total[name] = total.get(name, 0) + counts
-        for name, counts in total.items():
-            seen = np.flatnonzero(counts)
-            vector = counts[seen].astype(float) @ trigram_vectors()[seen] if len(seen) else np.zeros(DIMENSIONS)
+            order = np.argsort(of, kind="stable")
+            vectors = bundles(code[order], of[order], len(names.dictionary)).astype(float)
+            for name, vector in zip(names.dictionary.to_pylist(), vectors, strict=True):
+                total[name] = total.get(name, 0) + vector
+            if len(total) > most_languages:
+                raise ValueError(f"more than {most_languages} languages to learn")
+        for name, vector in total.items():
             yield pa.RecordBatch.from_arrays([pa.array([name] * DIMENSIONS), pa.array(range(DIMENSIONS), pa.int32()),
                                               pa.array(vector, pa.float64())], ["lang", "at", "value"])
 
@@ -121,7 +136,7 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataF
     matrix = np.array(list(profiles.values()), np.float32).reshape(len(profiles), DIMENSIONS).T
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in T.pieces(batches, "text"):
+        for b in T.pieces(batches, "text", PIECE):
             code, row = trigrams(b.column("text"))
             vectors = bundles(code, row, b.num_rows)
             length = np.linalg.norm(vectors, axis=1)
