@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
@@ -32,9 +33,11 @@ NONE = np.int32(2**31 - 1)
 _FREE = np.uint64(2**64 - 1)
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 #: Tokens in one matrix.
-CELLS = 1 << 20
+CELLS = 1 << 18
 #: Letters of distinct parts after which a task forgets them.
-REMEMBERED = 4 << 20
+REMEMBERED = 2 << 20
+#: Bytes of text, and tokens, worked on at once; arrays about them take some fifty times as much.
+PIECE = 1 << 20
 
 
 class Vocabulary(NamedTuple):
@@ -228,7 +231,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Parts(shared.value)
-        for b in T.pieces(batches, "text"):
+        for b in T.pieces(batches, "text", PIECE):
             if known.letters > REMEMBERED:
                 known = Parts(shared.value)
             texts = [known.of_text(t.as_py() or "") for t in b.column("text")]
@@ -250,12 +253,18 @@ def decode_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        v = shared.value
+    def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
+            tokens = np.cumsum(pa.compute.list_value_length(b.column("ids")).fill_null(0).to_numpy(zero_copy_only=False))
+            cuts = np.flatnonzero(np.diff(tokens // PIECE)) + 1
+            for lo, hi in zip([0, *cuts], [*cuts, b.num_rows], strict=True):
+                yield b.slice(lo, hi - lo)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        v, size = shared.value, np.diff(shared.value.start)
+        for b in in_pieces(batches):
             ids = b.column("ids").fill_null([]) if b.column("ids").null_count else b.column("ids")
             flat = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            size = np.diff(v.start)
             if len(flat) and (flat.min() < 0 or flat.max() >= len(size) or not size[flat].all()):
                 raise ValueError("an id without a token")
             first = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
