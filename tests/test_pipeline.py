@@ -18,7 +18,8 @@ def rows(df):
 
 
 def read_tables(spark, target):
-    return {t: spark.read.parquet(os.path.join(target, "tables", t)) for t in TABLE_NAMES}
+    root = pipeline.published_dir(spark, target) or os.path.join(target, "tables")
+    return {t: spark.read.parquet(os.path.join(root, t)) for t in TABLE_NAMES}
 
 
 @pytest.fixture(scope="module")
@@ -34,12 +35,13 @@ def test_normalize_feeds_publishes_expected_tables(spark, feeds):
         assert rows(df.select(*FeedModel(*feeds).tables()[t].columns)) == sorted(EXPECTED[t]), t
 
 
-@pytest.mark.parametrize("stop_after", ["stage_posts", os.path.join("tables", "links"), "checks"])
+@pytest.mark.parametrize("stop_after", ["stage_posts", "tables/links", "checks"])
 def test_resume_after_stop_matches_uninterrupted_run(spark, feeds, stop_after):
     target = tempfile.mkdtemp(prefix="run-")
     with pytest.raises(pipeline.StoppedAfterStep):
         pipeline.normalize_feeds(spark, *feeds, target, stop_after=stop_after)
-    assert not os.path.exists(os.path.join(target, "tables"))
+    # Whatever was written, readers see no tables before the file that names them.
+    assert pipeline.published_dir(spark, target) is None
     pipeline.normalize_feeds(spark, *feeds, target)
     again = pipeline.normalize_feeds(spark, *feeds, target)
     assert {r.table_name: r.row_count for r in again.collect()} == {t: len(EXPECTED[t]) for t in TABLE_NAMES}
@@ -47,6 +49,40 @@ def test_resume_after_stop_matches_uninterrupted_run(spark, feeds, stop_after):
         assert df.count() == len(EXPECTED[t]), t
 
 
+def test_a_half_written_manifest_does_not_count(spark, feeds):
+    target = tempfile.mkdtemp(prefix="run-")
+    pipeline.normalize_feeds(spark, *feeds, target)
+    first = pipeline.published_dir(spark, target)
+    with open(os.path.join(target, "published", "00000002.json"), "w") as cut_off:
+        cut_off.write('{"tables": "tab')
+    assert pipeline.published_dir(spark, target) == first
+
+
+def test_load_reports_each_step(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    for name, lines in (("posts", POST_LINES), ("authors", AUTHOR_LINES)):
+        with open(os.path.join(folder, f"{name}.jsonl"), "w") as feed:
+            feed.write("\n".join(lines) + "\n")
+    heard = []
+    target = os.path.join(folder, "out")
+    load = lambda: pipeline.load_feeds(spark, f"{folder}/posts.jsonl", f"{folder}/authors.jsonl", target,
+                                       report=lambda *step: heard.append(step))
+    steps = load().orderBy("step").collect()
+    assert [(r.step, r.name, r.rows) for r in steps] == [
+        (1, "load_authors", 4), (2, "load_posts", 5), (3, "drop_repeated_posts", 1), (4, "add_stub_authors", 1),
+        (5, "drop_dangling_references", 1), (6, "drop_repeated_domains", 1), (7, "drop_repeated_entities", 1),
+        (8, "drop_repeated_tags", 2), (9, "resolve_hashtag_ids", 6)]
+    assert sorted(heard) == [tuple(r) for r in steps]
+    assert all(0 <= r.seconds <= r.total_seconds for r in steps)
+    assert {t: df.count() for t, df in read_tables(spark, target).items()} == {t: len(EXPECTED[t]) for t in TABLE_NAMES}
+    assert load().count() == 0
+
+
+def test_conversations_are_not_sorted_for_their_first_copy(spark, feeds):
+    plan = FeedModel(*feeds).conversations._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
 def test_violations_block_publishing(spark, feeds):
     model = FeedModel(*feeds)
     tables = model.tables()

@@ -30,3 +30,29 @@ def test_plain_file_with_crlf_and_blank_lines(spark):
     got = feeds.read_jsonl(spark, folder, delivered_at="2023-03-02 00:00:00").orderBy("seq").collect()
     assert [r.line for r in got] == ['{"id": 1}', "", "   ", '{"id": 2}']
     assert {str(r.delivered_at) for r in got} == {"2023-03-02 00:00:00"}
+
+
+def test_order_over_splits_and_files(spark):
+    """Plain files in many splits, some of them packed together, and a name that needs quoting."""
+    folder = tempfile.mkdtemp(prefix="feed-")
+    want = []
+    for name, count in (("a b.jsonl", 3), ("b.jsonl", 9000), ("c.jsonl", 1), ("d.jsonl", 4000), ("e.jsonl", 0)):
+        lines = [f"{name} {i} {'x' * (i % 50)}" for i in range(count)]
+        want += lines
+        with open(os.path.join(folder, name), "w") as f:
+            f.writelines(line + "\n" for line in lines)
+    settings = {"maxPartitionBytes": "20000", "openCostInBytes": "3000"}
+    before = {k: spark.conf.get(f"spark.sql.files.{k}") for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(f"spark.sql.files.{k}", v)
+    try:
+        read = feeds.read_jsonl(spark, folder)
+        plan = read._jdf.queryExecution().executedPlan().toString()
+        got = read.orderBy("seq").collect()
+        assert read.rdd.getNumPartitions() > 20
+    finally:
+        for k, v in before.items():
+            spark.conf.set(f"spark.sql.files.{k}", v)
+    assert [r.line for r in got] == want and len({r.seq for r in got}) == len(want)
+    # The text is scanned once, and its lines are not moved to find their place.
+    assert plan.count("FileScan text") == 1 and "SortMergeJoin" not in plan

@@ -10,6 +10,7 @@ import pytest
 
 from tests.fixtures import AUTHOR_LINES, EXPECTED, POST_LINES, line_frame, ts
 from tidyfeed.plans import copies, documents, publish, upkeep
+from tidyfeed.plans.pipeline import published_dir
 from tidyfeed.plans.tables import AUTHOR_COLUMNS, TABLE_NAMES, FeedModel
 
 
@@ -49,9 +50,9 @@ def test_gone_posts_leave_with_all_that_needs_them(spark, tables):
         "authors": (0, 5), "conversations": (1, 3), "annotations": (0, 2), "links": (1, 1), "conversation_references": (1, 2),
         "context_annotations": (1, 2), "context_domains": (0, 2), "context_entities": (0, 2),
         "conversation_hashtags": (2, 6), "hashtags": (2, 4)}
-    kept = spark.read.parquet(f"{target}/tables/hashtags")
+    kept = spark.read.parquet(f"{published_dir(spark, target)}/hashtags")
     assert rows(kept) == [(1, "spark"), (2, "Spark"), (7, "late"), (8, None)]
-    again = upkeep.take_down(spark, f"{target}/tables", notices, tempfile.mkdtemp(prefix="kept-"))
+    again = upkeep.take_down(spark, published_dir(spark, target), notices, tempfile.mkdtemp(prefix="kept-"))
     assert {r.removed_rows for r in again.collect()} == {0}
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyfeed.plans.pipeline import TABLE_NAMES, normalize_feeds_to_new_dir, published_dir
+from tidyfeed.plans.pipeline import TABLE_NAMES, normalize_feeds_to_new_dir
 from tidyfeed.plans.tables import AUTHOR_COLUMNS, CONVERSATION_COLUMNS
 from tidyfeed.session import materialize, new_run_dir
 
@@ -50,7 +50,7 @@ def _or_empty(name: str, arrays: DataFrame) -> Column:
 
 def export_post_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalize the feeds and write one document per post as JSON Lines; returns the documents."""
-    root = published_dir(normalize_feeds_to_new_dir(spark, tables_dir))
+    root = normalize_feeds_to_new_dir(spark, tables_dir)
     docs = materialize(post_documents({t: spark.read.parquet(os.path.join(root, t)) for t in TABLE_NAMES}), "documents")
     docs.write.option("ignoreNullFields", "false").json(new_run_dir(spark, "documents-json"))
     return docs

@@ -23,7 +23,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyfeed.operators.dedup import first_per_key
+from tidyfeed.operators.dedup import drop_later_copies, first_per_key
 from tidyfeed.operators.keys import dictionary_by_first_use, missing_keys, resolve_to_dictionary
 from tidyfeed.operators.ordering import DEFAULT_BUCKET_LINES, explode_numbered, with_arrival_offsets
 from tidyfeed.plans import staging
@@ -71,13 +71,15 @@ class FeedModel:
 
     @classmethod
     def from_records(cls, posts: DataFrame | None, author_records: DataFrame | None,
-                     bucket_lines: int = DEFAULT_BUCKET_LINES) -> "FeedModel":
-        """A model over already extracted records (for example, staged Parquet files)."""
+                     bucket_lines: int = DEFAULT_BUCKET_LINES, numbered: DataFrame | None = None) -> "FeedModel":
+        """A model over already extracted records (for example, staged Parquet files) and, if stored, ``numbered``."""
         model = cls(None, None, bucket_lines)
         if posts is not None:
             model.__dict__["posts"] = posts
         if author_records is not None:
             model.__dict__["author_records"] = author_records
+        if numbered is not None:
+            model.__dict__["numbered"] = numbered
         return model
 
     # staged feeds ---------------------------------------------------------------
@@ -106,8 +108,7 @@ class FeedModel:
     # posts and their children ---------------------------------------------------------
     @cached_property
     def conversations(self) -> DataFrame:
-        return first_per_key(self.posts, ["id"], ["seq"], CONVERSATION_COLUMNS[1:]).select(
-            *CONVERSATION_COLUMNS)
+        return drop_later_copies(self.posts, "id", "seq").select(*CONVERSATION_COLUMNS)
 
     @cached_property
     def post_ids(self) -> DataFrame:
@@ -193,8 +194,7 @@ class FeedModel:
     @cached_property
     def loaded_authors(self) -> DataFrame:
         """First usable line of each author id."""
-        return first_per_key(self.author_records, ["id"], ["seq"], AUTHOR_COLUMNS[1:]).select(
-            *AUTHOR_COLUMNS)
+        return drop_later_copies(self.author_records, "id", "seq").select(*AUTHOR_COLUMNS)
 
     @cached_property
     def stub_authors(self) -> DataFrame:

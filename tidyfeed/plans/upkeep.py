@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from tidyfeed.operators.dedup import first_per_key
 from tidyfeed.plans import staging
-from tidyfeed.plans.pipeline import (TABLE_NAMES, Run, in_parallel, normalize_feeds_to_new_dir, path_exists,
-                                     publish_step, published_dir, table_counts)
+from tidyfeed.plans.pipeline import (TABLE_NAMES, Run, in_parallel, normalize_feeds_to_new_dir, published_dir, table_counts)
 from tidyfeed.plans.tables import AUTHOR_COLUMNS, CONVERSATION_COLUMNS, FeedModel
 from tidyfeed.session import materialize, new_run_dir
 from tidyfeed.sources import feeds
@@ -54,19 +53,19 @@ def without_posts(tables: dict[str, DataFrame], gone: DataFrame) -> dict[str, Da
 
 
 def take_down(spark: SparkSession, tables_root: str, recheck_lines: DataFrame, target: str) -> DataFrame:
-    """Publish the tables of ``tables_root`` under ``<target>/tables`` without the posts taken down.
+    """Publish the tables of ``tables_root`` again as those of ``target``, without the posts taken down.
 
     Returns ``table_name, removed_rows, remaining_rows``.  Readers see all ten
     tables or none; a stopped run started again goes on where it stopped.
     """
-    final = published_dir(target)
-    if not path_exists(spark, final):
+    final = published_dir(spark, target)
+    if not final:
         run = Run(spark, target)
         gone = run.step("gone", lambda: gone_posts(recheck_lines))
         tables = {t: spark.read.parquet(os.path.join(tables_root, t)) for t in TABLE_NAMES}
         kept = without_posts(tables, gone)
-        in_parallel({t: (lambda t=t: run.step(os.path.join("tables", t), lambda: kept[t])) for t in TABLE_NAMES})
-        publish_step(run, "tables", final)
+        in_parallel({t: (lambda t=t: run.step(f"tables/{t}", lambda: kept[t])) for t in TABLE_NAMES})
+        final = run.publish()
     before = table_counts(spark, tables_root)
     after = table_counts(spark, final).withColumnRenamed("row_count", "remaining_rows")
     return before.join(after, "table_name").select(
@@ -75,7 +74,7 @@ def take_down(spark: SparkSession, tables_root: str, recheck_lines: DataFrame, t
 
 def apply_takedowns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalize the feeds, then publish the tables again without the posts taken down; rows by table."""
-    root = published_dir(normalize_feeds_to_new_dir(spark, tables_dir))
+    root = normalize_feeds_to_new_dir(spark, tables_dir)
     return take_down(spark, root, feeds.read_recheck_lines(spark, tables_dir), new_run_dir(spark, "after-takedowns"))
 
 

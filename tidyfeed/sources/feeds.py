@@ -4,7 +4,8 @@ A feed is always handed on as a DataFrame of lines with the columns
 ``seq`` (arrival order, unique), ``source_file``, ``delivered_at`` and
 ``line``.  Parquet line tables already carry these columns.  Raw JSON Lines
 files (gzip or plain) are read as text and given an arrival order from the
-file path, the split inside the file and the row inside the split.
+file path, the split inside the file and the row inside the split; a listing
+of the files is enough for that.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ RECHECK_LINES = "recheck_lines"
 LINE_SCHEMA = "seq bigint, source_file string, delivered_at timestamp, line string"
 
 # Rows inside one input split are numbered in the low 33 bits of
-# monotonically_increasing_id(); the split's rank fills the bits above.
+# monotonically_increasing_id(); the split's place fills the bits above.
 _ROW_BITS = 33
 
 
@@ -31,15 +32,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer splits than there are cores.
+def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Spread ``df`` over all cores when its ``scan`` (itself, if not given) yields fewer splits than there are cores.
 
     Parsing costs far more per line than a shuffle of the raw line, so a
     table stored in a few large row groups is redistributed once; a scan
     that already has enough splits is left alone.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if (scan or df).rdd.getNumPartitions() < cores else df
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -69,6 +70,13 @@ def read_author_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, AUTHOR_STORE))
 
 
+def _shortest_split(spark: SparkSession) -> int:
+    """Splits of one file begin at least so many bytes apart."""
+    size = lambda name: spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get(f"spark.sql.files.{name}"))
+    return max(1, min(size("openCostInBytes"), size("maxPartitionBytes")))
+
+
 def read_jsonl(spark: SparkSession, path: str, delivered_at: str | None = None) -> DataFrame:
     """JSON Lines files (any glob or directory, gzip allowed) as a line table.
 
@@ -84,15 +92,23 @@ def read_jsonl(spark: SparkSession, path: str, delivered_at: str | None = None)
         F.col("_metadata.file_modification_time").alias("_mtime"),
         F.monotonically_increasing_id().alias("_mid"),
     )
-    # One row per input split; adaptive execution broadcasts it only when small.
-    splits = raw.select("source_file", "_block").distinct()
-    ranked = splits.select("source_file", "_block", F.row_number().over(
-        Window.orderBy("source_file", "_block")).alias("_split"))
-    seq = (F.col("_split").cast("long") * F.lit(1 << _ROW_BITS)
+    # Names and lengths of the files, without their content: each file has room
+    # for as many splits as it could be cut into.
+    step = _shortest_split(spark)
+    files = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("source_file"), "length")
+    before = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
+    places = files.select("source_file", F.coalesce(F.sum(F.floor(F.col("length") / step) + 1).over(before), F.lit(0)).alias("_first"))
+    seq = (F.shiftleft(F.col("_first") + F.floor(F.col("_block") / step), _ROW_BITS)
            + F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
     when = F.lit(delivered_at).cast("timestamp") if delivered_at else F.col("_mtime")
-    # ``seq`` is fixed before any shuffle; a gzip file is one split, so the
-    # lines of a few large files are then spread over all cores for parsing.
-    return spread(raw.join(ranked, ["source_file", "_block"]).select(
+    # One short row a file is sent to all tasks, as many as Spark's own listing
+    # holds.  ``seq`` is fixed before any shuffle; a gzip file is one split, so
+    # the lines of a few large files are then spread over all cores for parsing.
+    return spread(raw.join(F.broadcast(places), "source_file").select(
         seq.alias("seq"), "source_file", when.alias("delivered_at"),
-        F.regexp_replace("line", "\r$", "").alias("line")))
+        F.regexp_replace("line", "\r$", "").alias("line")), raw)
+
+
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """A feed from a Parquet line table (``….parquet``) or from JSON Lines files."""
+    return read_lines(spark, path) if path.rstrip("/").endswith(".parquet") else read_jsonl(spark, path)
