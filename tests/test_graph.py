@@ -3,12 +3,15 @@
 import os
 import random
 import unicodedata
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from tidyfeed.operators.graph import connected_components, label_propagation, pagerank, walk_to_roots
-from tidyfeed.plans.graphs import hashtag_topic_clusters
+from tidyfeed.operators.graph import (connected_components, core_numbers, label_propagation, pagerank,
+                                     triangle_counts, walk_to_roots)
+from tidyfeed.plans.graphs import hashtag_topic_clusters, tree_shapes
 
 
 def brute_walk(nodes, parent):
@@ -168,3 +171,69 @@ def test_hashtag_topic_clusters_consistency(spark, data_dir):
         assert r.topic_tag in nodes[r.topic_id]
     ids = {r.hashtag_id for r in got}
     assert all(t in ids for t in nodes)
+
+
+@pytest.fixture(scope="module")
+def contacts():
+    """A made-up graph with a hub, a dense group, repeated edges, both directions and self-loops."""
+    rnd = random.Random(12)
+    edges = [(0, i) for i in range(1, 60)] + [(a, b) for a in range(60, 67) for b in range(60, a)]
+    edges += [(rnd.randrange(70), rnd.randrange(70)) for _ in range(120)] + [(5, 5), (1, 0), (200, 201)]
+    near = defaultdict(set)
+    for a, b in edges:
+        if a != b:
+            near[a].add(b)
+            near[b].add(a)
+    return edges, near
+
+
+def test_core_numbers_match_peeling(spark, contacts):
+    edges, near = contacts
+    left, core, k = {v: set(n) for v, n in near.items()}, {}, 0
+    while left:
+        v = min(left, key=lambda v: len(left[v]))
+        k = max(k, len(left[v]))
+        core[v] = k
+        for u in left.pop(v):
+            left[u].discard(v)
+    got = core_numbers(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert {(r.node, r.neighbours, r.core) for r in got} == {(v, len(near[v]), core[v]) for v in near}
+
+
+def test_triangles_match_all_pairs(spark, contacts):
+    edges, near = contacts
+    got = triangle_counts(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert {(r.node, r.neighbours, r.triangles) for r in got} == {
+        (v, len(n), sum(b in near[a] for a, b in combinations(n, 2))) for v, n in near.items()}
+
+
+def test_tree_shapes_match_all_paths(spark):
+    """Made-up threads: random trees, a chain, a star, a loop with a tail, a post that replies to itself, and single posts."""
+    rnd = random.Random(6)
+    parent = {i: rnd.randrange(i) for i in range(1, 40)} | {i: i - 1 for i in range(101, 130)} | {i: 200 for i in range(201, 220)}
+    parent |= {300: 302, 301: 300, 302: 301, 303: 301, 304: 303, 400: 400, 401: 400}
+    nodes = {*parent, *parent.values(), 500, 501}
+    cut = {v: p for v, p in parent.items() if v not in (300, 400)}
+    near, top = defaultdict(set), {}
+    for v, p in cut.items():
+        near[v].add(p)
+        near[p].add(v)
+    want = []
+    for root in nodes - cut.keys():
+        far = lambda start: {v: d for v, d in walk(near, start)}
+        depth = far(root)
+        if len(depth) > 1:
+            between = [d for v in depth for u, d in far(v).items() if u != v]
+            want.append((root, len(depth), pytest.approx(sum(between) / len(between)), max(depth.values()),
+                         max(Counter(depth.values()).values())))
+    got = tree_shapes(spark.createDataFrame([(v,) for v in nodes], "node long"),
+                      spark.createDataFrame(list(parent.items()), "node long, parent long")).collect()
+    assert sorted(map(tuple, got)) == sorted(want, key=lambda r: r[0])
+
+
+def walk(near, start):
+    seen, level, d = {start}, [start], 0
+    while level:
+        yield from ((v, d) for v in level)
+        level = [u for v in level for u in near[v] if u not in seen and not seen.add(u)]
+        d += 1

@@ -6,6 +6,7 @@ All posts, authors and notices are made up for the tests; expected rows were wor
 import json
 import tempfile
 
+import numpy as np
 import pytest
 
 from tests.fixtures import AUTHOR_LINES, EXPECTED, POST_LINES, line_frame, ts
@@ -151,3 +152,48 @@ def test_delivery_plan_counts_commits(spark, tables):
     for r in plan:
         seen.add(r.table_name)
         assert {w.split(" ")[0] for w in r.create_statement.split("REFERENCES ")[1:]} <= seen
+
+
+def test_profiles_of_the_moment(spark):
+    day = lambda n: ts(f"2022-01-{n:02d} 00:00:00")
+    version = lambda author, n, start, end, name: (author, n, name, None, "d", n, None, 0, 0, start, end)
+    history = spark.createDataFrame([
+        version(1, 1, day(5), day(9), "first"), version(1, 2, day(9), day(9), "never"), version(1, 3, day(9), None, "last"),
+        version(2, 1, day(5), day(8), None), version(2, 2, day(4), None, "overlaps")],
+        "id long, version int, name string, username string, description string, follower_count int, following_count int, "
+        "tweet_count int, listed_count int, valid_from timestamp, valid_to timestamp")
+    posts = spark.createDataFrame([(10, 1, day(4)), (11, 1, day(5)), (12, 1, day(9)), (13, 2, day(6)), (14, 2, day(7)), (15, 3, day(7)), (16, 2, day(5))],
+                                  "id long, author_id long, created_at timestamp")
+    got = {r.id: (r.version, r.valid_from, r.name) for r in upkeep.profiles_at(posts, history).collect()}
+    nobody, both = (None, None, None), (2, day(4), "overlaps")
+    assert got == {10: nobody, 11: (1, day(5), "first"), 12: (3, day(9), "last"), 13: both, 14: both, 15: nobody, 16: both}
+
+
+def test_hours_in_which_posts_vanished(spark):
+    looks = [(1, "available", 2), (1, "gone", 5), (1, "gone", 7), (2, "gone", 3), (2, "available", 4), (3, "gone", 6), (4, "available", 1),
+             (4, "gone", 1), (5, "available", 9), (6, "gone", -3)]
+    lines = spark.createDataFrame(
+        [(i, "recheck", ts(f"2022-01-02 {10 + at:02d}:30:00"), notice(str(post), status, 1)) for i, (post, status, at) in enumerate(looks)],
+        "seq bigint, source_file string, delivered_at timestamp, line string")
+    posts = spark.createDataFrame([(i, ts("2022-01-02 10:00:00")) for i in range(1, 8)], "id long, created_at timestamp")
+    got = {(r.low, r.high): r.posts for r in upkeep.vanishing_hours(posts, lines).collect()}
+    assert got == {(2, 6): 1, (4, None): 1, (0, 7): 1, (1, 2): 1, (9, None): 1, (0, 1): 1}
+
+
+def test_survival_curve_is_the_best():
+    """Against many other curves near and far, and against shares that follow directly when hours don't overlap."""
+    rng = np.random.default_rng(3)
+    low = rng.integers(0, 12, 60)
+    high = np.where(rng.random(60) < 0.4, 0, low + rng.integers(1, 6, 60))
+    posts = rng.integers(1, 9, 60)
+    curve = upkeep.survival_curve(low, high, posts)
+    assert curve[0] == 1 and (np.diff(curve) <= 1e-12).all() and curve.min() >= 0
+
+    def fit(c):
+        return (posts * np.log(np.maximum(c[low] - np.where(high > 0, c[high], 0), 1e-300))).sum() / posts.sum()
+
+    for size in (1e-3, 0.05, 1):
+        for _ in range(500):
+            drops = np.append(-np.diff(curve), curve[-1]) * (1 - size) + size * rng.dirichlet(np.full(len(curve), 0.3))
+            assert fit(1 - np.concatenate([[0], np.cumsum(drops)[:-1]])) <= fit(curve) + 1e-5
+    assert upkeep.survival_curve(np.array([0, 1, 2]), np.array([1, 2, 0]), np.array([1, 1, 2])) == pytest.approx([1, 0.75, 0.5], abs=1e-3)

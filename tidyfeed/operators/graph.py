@@ -10,12 +10,15 @@ one round long and a lost executor only repeats the current round.
   resolved to the loop's smallest node by a second jump over the cut loops;
 * :func:`connected_components`: min-label propagation with hooking and shortcutting;
 * :func:`pagerank`: power iteration with dangling mass spread evenly;
-* :func:`label_propagation`: weighted community labels for clustering.
+* :func:`label_propagation`: weighted community labels for clustering;
+* :func:`tree_sizes`: depth and subtree size of every tree node, by path doubling;
+* :func:`core_numbers`: the densest core that each node belongs to;
+* :func:`triangle_counts`: closed triangles around each node.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyfeed.session import materialize
@@ -194,3 +197,68 @@ def label_propagation(edges: DataFrame, max_rounds: int = 30) -> DataFrame:
         if changed == 0:
             break
     return labels.select("node", F.col("label").alias("community"))
+
+
+def tree_sizes(nodes: DataFrame, parents: DataFrame) -> DataFrame:
+    """``(node, depth, size)`` in a forest: steps to the root, and nodes in the subtree, itself included.
+
+    ``parents`` has ``node`` and ``parent`` without loops.  After k rounds a
+    node knows its ancestor 2^k steps up and the size of its subtree down to
+    less than 2^k steps; that ancestor gains all of it in the next round.
+    """
+    state = _checkpoint(nodes.join(parents, "node", "left").select(
+        "node", F.col("parent").alias("anc"), F.when(F.col("parent").isNull(), 0).otherwise(1).alias("depth"),
+        F.lit(1).cast("long").alias("size")))
+    while not state.where("anc is not null").isEmpty():
+        gained = state.where("anc is not null").groupBy(F.col("anc").alias("node")).agg(F.sum("size").alias("more"))
+        above = state.select(F.col("node").alias("anc"), F.col("anc").alias("next"), F.col("depth").alias("further"))
+        state = _checkpoint(state.join(above, "anc", "left").join(gained, "node", "left").select(
+            "node", F.col("next").alias("anc"), (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"),
+            (F.col("size") + F.coalesce("more", F.lit(0))).alias("size")))
+    return state.select("node", "depth", "size")
+
+
+def _neighbours(edges: DataFrame) -> DataFrame:
+    """Both directions of each undirected edge ``(a, b)`` once, without self-loops."""
+    links = edges.where(F.col("a") != F.col("b"))
+    return links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+
+
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """``(node, neighbours, core)``: the largest k for which some set of nodes holds this one and
+    gives each of its members k neighbours inside.
+
+    Each node starts with its number of neighbours.  In each round it takes the
+    largest k for which k neighbours stand at k or more, until none changes.
+    Neighbours are counted by where they stand, so a hub's are never gathered.
+    """
+    both = materialize(_neighbours(edges), "neighbours")
+    cores = materialize(both.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("neighbours")).withColumn(
+        "core", F.col("neighbours")), "cores")
+    from_top = Window.partitionBy("node").orderBy(F.col("core").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    while True:
+        stand = both.join(cores.select(F.col("node").alias("b"), "core"), "b").groupBy(F.col("a").alias("node"), "core").agg(
+            F.count(F.lit(1)).alias("n"))
+        reached = stand.select("node", F.least("core", F.sum("n").over(from_top)).alias("k")).groupBy("node").agg(F.max("k").alias("k"))
+        lower = materialize(cores.join(reached, "node").select(
+            "node", "neighbours", F.least("core", "k").alias("core"), (F.col("k") < F.col("core")).alias("moved")), "cores")
+        cores = lower.drop("moved")
+        if lower.where("moved").isEmpty():
+            return cores
+
+
+def triangle_counts(edges: DataFrame) -> DataFrame:
+    """``(node, neighbours, triangles)`` of an undirected graph ``(a, b)``.
+
+    Every edge points from the end with fewer neighbours to the one with more,
+    and only pairs that one node points to are looked up.  A hub points to few
+    nodes, so its neighbours are never paired with each other.
+    """
+    both = materialize(_neighbours(edges), "neighbours")
+    degrees = both.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("neighbours"))
+    place = lambda end: degrees.select(F.col("node").alias(end), F.struct("neighbours", "node").alias(f"place_{end}"))
+    up = materialize(both.join(place("a"), "a").join(place("b"), "b").where("place_a < place_b").select("a", "b", "place_b"), "directed")
+    pairs = up.join(up.select("a", F.col("b").alias("c"), F.col("place_b").alias("place_c")), "a").where("place_b < place_c")
+    closed = pairs.select("a", "b", "c").join(up.select(F.col("a").alias("b"), F.col("b").alias("c")), ["b", "c"], "left_semi")
+    around = closed.select(F.explode(F.array("a", "b", "c")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))
+    return degrees.join(around, "node", "left").fillna(0, "triangles")

@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyfeed.operators.dedup import first_per_key
-from tidyfeed.operators.graph import connected_components, label_propagation, pagerank, walk_to_roots
+from tidyfeed.operators.graph import (connected_components, core_numbers, label_propagation, pagerank, tree_sizes,
+                                     triangle_counts, walk_to_roots)
 from tidyfeed.plans.reports import fold_tag, interaction_edges, pairs_within_posts
 from tidyfeed.plans.tables import FeedModel
 from tidyfeed.session import materialize
 
 
-def reply_threads(m: FeedModel) -> DataFrame:
-    """``(id, root_id, depth)`` for every conversation along its reply chain.
-
-    A post's parent is the target of its first ``replied_to`` reference (the
-    one with the smallest id); quotes and retweets do not count.
-    """
+def reply_parents(m: FeedModel) -> DataFrame:
+    """``(node, parent)``: the target of each post's first ``replied_to`` reference, the one with the smallest id."""
     replies = m.conversation_references.where(F.col("type") == "replied_to")
-    parents = first_per_key(replies, ["conversation_id"], ["id"], ["parent_id"]).select(
+    return first_per_key(replies, ["conversation_id"], ["id"], ["parent_id"]).select(
         F.col("conversation_id").alias("node"), F.col("parent_id").alias("parent"))
-    nodes = m.conversations.select(F.col("id").alias("node"))
-    walked = walk_to_roots(nodes, parents)
+
+
+def reply_threads(m: FeedModel) -> DataFrame:
+    """``(id, root_id, depth)`` for every conversation along its reply chain; quotes and retweets do not count."""
+    walked = walk_to_roots(m.conversations.select(F.col("id").alias("node")), reply_parents(m))
     return walked.select(F.col("node").alias("id"), F.col("root").alias("root_id"),
                          F.col("depth").cast("int").alias("depth"))
 
@@ -43,6 +43,50 @@ def thread_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("posts") >= 2))
 
 
+def tree_shapes(nodes: DataFrame, parents: DataFrame) -> DataFrame:
+    """Per tree of two or more posts: mean distance of its posts, deepest and widest level.
+
+    An edge lies on the path of every pair that it separates, so the sizes of
+    the subtrees below the edges give the sum of all distances.
+    """
+    parents = materialize(parents, "reply-parents")
+    roots = materialize(walk_to_roots(nodes, parents).select("node", F.col("root").alias("root_id")), "thread-roots")
+    # A root's own edge leads to itself or closes a loop.
+    tree = tree_sizes(nodes, parents.join(roots.where("node <> root_id"), "node", "left_semi"))
+    below = F.when(F.col("depth") > 0, F.col("size").cast("double")).otherwise(0.0)
+    levels = tree.join(roots, "node").groupBy("root_id", "depth").agg(
+        F.count(F.lit(1)).alias("width"), F.sum(below).alias("sizes"), F.sum(below * below).alias("squares"))
+    n = F.sum("width")
+    return levels.groupBy("root_id").agg(
+        n.alias("posts"), (2 * (n * F.sum("sizes") - F.sum("squares")) / F.nullif(n * (n - 1.0), F.lit(0.0))).alias("mean_distance"),
+        F.max("depth").alias("max_distance"), F.max("width").alias("widest_level")).where("posts >= 2")
+
+
+def cascade_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each reply thread spread step by step or from one post."""
+    m = FeedModel.from_dir(spark, tables_dir, with_authors=False)
+    return tree_shapes(m.conversations.select(F.col("id").alias("node")), reply_parents(m))
+
+
+def author_contacts(m: FeedModel) -> DataFrame:
+    """``(a, b)``: authors one of whom replied to, quoted or retweeted the other."""
+    return interaction_edges(m).select(F.col("source_author").alias("a"), F.col("target_author").alias("b"))
+
+
+def author_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep each author sits in the core of the interaction graph."""
+    cores = core_numbers(author_contacts(FeedModel.from_dir(spark, tables_dir, with_authors=False)))
+    return cores.select(F.col("node").alias("author_id"), "neighbours", F.col("core").cast("int").alias("core"))
+
+
+def author_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed triangles around each author, and their share of all pairs of neighbours."""
+    found = triangle_counts(author_contacts(FeedModel.from_dir(spark, tables_dir, with_authors=False)))
+    pairs = F.col("neighbours") * (F.col("neighbours") - 1) / 2
+    return found.select(F.col("node").alias("author_id"), "neighbours", "triangles",
+                        (F.col("triangles") / F.when(pairs > 0, pairs)).alias("clustering"))
+
+
 def conversation_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts linked by any reference, grouped into clusters of two or more posts."""
     m = FeedModel.from_dir(spark, tables_dir, with_authors=False)

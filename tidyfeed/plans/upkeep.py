@@ -2,7 +2,9 @@
 
 * :func:`take_down` removes posts that are gone, and all that hangs on them;
 * :func:`refresh_counters` takes over the counters of the latest look-up;
-* :func:`extend_history` keeps every version of an author's profile.
+* :func:`extend_history` keeps every version of an author's profile, and
+  :func:`profiles_at` finds the one that held when a post was written;
+* :func:`survival_curve` estimates how long posts stay available.
 
 Each takes tables and new lines and gives tables, so a feed may be applied as
 a whole or in pieces in ``seq`` order, with the same result.
@@ -12,6 +14,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -130,3 +133,78 @@ def author_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = feeds.read_author_store(spark, tables_dir).select(
         *AUTHOR_COLUMNS, F.lit(1).alias("version"), F.col("loaded_at").alias("valid_from"))
     return extend_history(stored, FeedModel(None, feeds.read_author_lines(spark, tables_dir)).author_records)
+
+
+def profiles_at(posts: DataFrame, history: DataFrame) -> DataFrame:
+    """``posts`` (``id, author_id, created_at``) with the author's profile of that moment, null if there was none.
+
+    ``history`` comes from :func:`extend_history`.  Only the numbers and times
+    of an author's versions meet the posts; the profile is then fetched by its
+    number.  So a busy author's posts can be split over many tasks.
+    """
+    times = history.groupBy(F.col("id").alias("author_id")).agg(
+        F.collect_list(F.struct("version", "valid_from", "valid_to")).alias("versions"))
+    held = F.array_max(F.filter("versions", lambda v: (v["valid_from"] <= F.col("created_at")) & (
+        v["valid_to"].isNull() | (v["valid_to"] > F.col("created_at")))))["version"]
+    profiles = history.withColumnRenamed("id", "author_id").drop("valid_to")
+    return posts.join(times, "author_id", "left").select("id", "author_id", "created_at", held.alias("version")).join(
+        profiles, ["author_id", "version"], "left").select(
+        "id", "author_id", "created_at", "version", "valid_from", *AUTHOR_COLUMNS[1:])
+
+
+def post_author_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each post with its author's profile as it was when the post was written."""
+    posts = FeedModel.from_dir(spark, tables_dir, with_authors=False).conversations.select("id", "author_id", "created_at")
+    return profiles_at(posts, materialize(author_history(spark, tables_dir), "author-history"))
+
+
+# survival -------------------------------------------------------------------------------
+def vanishing_hours(conversations: DataFrame, recheck_lines: DataFrame) -> DataFrame:
+    """``low, high, posts``: how many posts vanished after hour ``low`` of their life and by hour ``high``.
+
+    ``high`` is null for posts that were still there at ``low``, when they were
+    last looked up.  A post that was gone and came back had not vanished.
+    """
+    looks = _rechecks(recheck_lines).groupBy("id").agg(
+        F.array_sort(F.collect_list(F.struct("seq", "status", "delivered_at"))).alias("looks"))
+    there = F.array_max(F.filter("looks", lambda x: x["status"] == "available"))
+    gone = F.get(F.filter("looks", lambda x: F.col("there").isNull() | (x["seq"] > F.col("there.seq"))), F.lit(0))
+    age = lambda at: F.when(at.isNotNull(), F.greatest((F.unix_micros(at) - F.unix_micros("created_at")) / 3.6e9, F.lit(0.0)))
+    seen = conversations.select("id", "created_at").join(looks, "id").withColumn("there", there).withColumn("gone", gone)
+    low = F.coalesce(F.floor(age(F.col("there.delivered_at"))), F.lit(0)).cast("int")
+    return seen.select(low.alias("low"), F.ceil(age(F.col("gone.delivered_at"))).cast("int").alias("high")).select(
+        "low", F.when(F.col("high").isNotNull(), F.greatest("high", F.col("low") + 1)).alias("high")).groupBy("low", "high").agg(
+        F.count(F.lit(1)).alias("posts"))
+
+
+def survival_curve(low: np.ndarray, high: np.ndarray, posts: np.ndarray, within: float = 1e-5) -> np.ndarray:
+    """The share of posts still available at each hour that explains best when posts vanished.
+
+    ``high`` is 0 for posts that were still there.  Each hour's share of
+    vanished posts is repeatedly set to what the intervals over it give it.  No
+    curve can be better by more than ``within`` for each post, in log
+    likelihood, once no hour would gain more than that.
+    """
+    last = int(max(low.max(), high.max()))
+    total, end = posts.sum(), np.where(high > 0, high, last + 1)
+    # The last place is for posts that outlive all hours; without any, it is empty.
+    mass = np.full(last + 1, 1.0 / (last + 1))
+    while True:
+        sums = np.concatenate([[0.0], np.cumsum(mass)])
+        weight = posts / (sums[end] - sums[low])
+        gain = np.cumsum(np.bincount(low, weight, last + 2) - np.bincount(end, weight, last + 2))[:last + 1] / total
+        if gain.max() <= 1 + within:
+            return np.clip(np.concatenate([[1.0], 1 - np.cumsum(mass[:last])]), 0, 1)
+        mass *= gain
+
+
+def post_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of posts still available, by hours since they were written.
+
+    Only the numbers of posts by pair of hours come to the driver, however many
+    posts there are.
+    """
+    posts = FeedModel.from_dir(spark, tables_dir, with_authors=False).conversations
+    found = vanishing_hours(posts, feeds.read_recheck_lines(spark, tables_dir)).fillna(0, "high").toPandas()
+    curve = survival_curve(*(found[c].to_numpy() for c in ("low", "high", "posts"))) if len(found) else []
+    return spark.createDataFrame([(h, float(s)) for h, s in enumerate(curve)], "hour int, available double")

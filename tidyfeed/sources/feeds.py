@@ -20,6 +20,7 @@ AUTHOR_LINES = "author_lines"
 AUTHOR_STORE = "author_store"
 PARTNER_LINES = "partner_lines"
 RECHECK_LINES = "recheck_lines"
+TOPIC_LINES = "topic_lines"
 
 LINE_SCHEMA = "seq bigint, source_file string, delivered_at timestamp, line string"
 
@@ -66,6 +67,18 @@ def read_recheck_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_lines(spark, table_path(tables_dir, RECHECK_LINES))
 
 
+def read_topic_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the post feed found by searching for topics."""
+    return read_lines(spark, table_path(tables_dir, TOPIC_LINES))
+
+
+def one_after_the_other(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Two feeds as one, in which every line of ``second`` arrives after those of ``first``."""
+    last, start = first.agg(F.max("seq")).first()[0], second.agg(F.min("seq")).first()[0]
+    shift = 0 if last is None or start is None else last + 1 - start
+    return first.unionByName(second.withColumn("seq", F.col("seq") + F.lit(shift)))
+
+
 def read_author_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, AUTHOR_STORE))
 
