@@ -23,6 +23,7 @@ from pyspark.sql.types import StringType
 
 from tidyfeed.functions.scalars import utc_day, utc_hour
 from tidyfeed.plans.tables import FeedModel, array_size
+from tidyfeed.session import materialize
 
 
 def _model(spark: SparkSession, tables_dir: str, with_authors: bool = False) -> FeedModel:
@@ -362,6 +363,29 @@ def fold_tag(tags: pd.Series) -> pd.Series:
     return tags.str.normalize("NFC").str.lower()
 
 
+def name_key(name: str) -> Column:
+    """What two spellings of a name have in common: no case, Unicode form or spare white space; null for none."""
+    return F.nullif(F.trim(F.regexp_replace(fold_tag(name), r"[\x20\x09-\x0D]+", " ")), F.lit(""))
+
+
+def linked_annotations(m: FeedModel) -> DataFrame:
+    """Annotations with the context entity of that name, and how many entities have it.
+
+    Of several the one attached to the most posts counts, then the smallest id.
+    """
+    posts = m.context_annotations.groupBy(F.col("context_entity_id").alias("id")).agg(
+        F.countDistinct("conversation_id").alias("posts"))
+    named = m.context_entities.select("id", name_key("name").alias("key")).join(posts, "id", "left").groupBy("key").agg(
+        F.min(F.struct(F.negative("posts"), "id"))["id"].alias("entity_id"), F.count(F.lit(1)).alias("candidates"))
+    return m.annotations.withColumn("key", name_key("value")).join(named, "key", "left").fillna(0, "candidates").drop("key")
+
+
+def resolve_annotation_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the annotations table with the entity that each annotation names; returns the links."""
+    return materialize(linked_annotations(_model(spark, tables_dir)), "linked-annotations").select(
+        "id", "conversation_id", "value", "entity_id", "candidates")
+
+
 def hashtag_variant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tags that differ only in case or Unicode composition, grouped by their folded form."""
     m = _model(spark, tables_dir)
