@@ -1,6 +1,8 @@
 """Corpus operators on small built rows, against plain Python versions of what they compute."""
 
 import collections
+import itertools
+import math
 import re
 
 import numpy as np
@@ -104,6 +106,27 @@ def test_benchmark_passages_survive_a_changed_word(spark):
     assert {r.doc_id for r in split.collect()} == {1, None}
 
 
+def test_no_changed_passage_is_missed(spark):
+    """Every way to change up to a fifth of the words, for items of 8 to 20 words; shorter ones as they are."""
+    items, docs, want = [], [], set()
+    for n in range(1, 21):
+        item = [f"w{n}x{i}" for i in range(n)]
+        items.append((n, " ".join(item)))
+        span = min(n, 13)
+        for k in range(3 if n >= 8 else 2):
+            for places in itertools.combinations(range(span), k):
+                text = [f"other{i}" if i in places else w for i, w in enumerate(item[:span])]
+                around = ["before"] * (n >= 5)
+                docs.append((len(docs), " ".join([*around, *text, *around])))
+                if k <= (span - math.ceil(0.8 * span) if n >= 8 else 0):
+                    want.add((docs[-1][0], n))
+    docs.append((len(docs), "before w3x0 w3x1 w3x2"))
+    got = find_benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"),
+                                  spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == want
+    assert len(want) > 800
+
+
 def test_languages_held_out(spark, docs, rows):
     letters = {"xx": "abcde", "yy": "aeiou"}
     made = [(i, " ".join("".join(rng.choice(list(letters[k]), 5)) for _ in range(30)), k) for i in range(40) for k in letters]

@@ -1,9 +1,11 @@
 """Benchmark passages in training text, found by spaced-seed hashing.
 
-A seed is two runs of three words with a gap that is ignored, so a changed
+A seed is two runs of words, often with a gap that is ignored, so a changed
 word between them does not hide a copied passage.  Every seed of every
 benchmark item is looked up at every word of every document; around a hit the
 two texts are laid side by side and enough of the aligned words must agree.
+The masks are chosen so that, wherever a fifth of a passage's words are
+changed, one of them still fits between the changes.
 Everything is a column expression: the documents are read once, and only hits
 leave the scan.
 """
@@ -15,8 +17,12 @@ from pyspark.sql import functions as F
 
 from tidyfeed.session import materialize
 
-#: Ignored words between the two runs of three.
-GAPS = (1, 3)
+#: Words in the first run, in the second, and ignored between them.  These find 13 words of which any two are changed.
+MASKS = [(2, 4, 1), (4, 2, 3)]
+#: For items under 13 words: any two changes in 10 words, any one in 8, and five words as they are.
+SHORT_MASKS = [(3, 2, 0), (2, 3, 1), (3, 2, 4)]
+#: Items under so many words must agree in all of them; under five words, with the whole document.
+EXACT, WHOLE = 8, 5
 
 
 def word_codes(text: Column) -> Column:
@@ -27,15 +33,16 @@ def word_codes(text: Column) -> Column:
 
 def _pairs(x: Column, y: Column, apart: int) -> Column:
     """Hash of each value of ``x`` with the value of ``y`` that lies ``apart`` places on."""
-    n = F.greatest(F.size(x) - apart, F.lit(0))
+    n = F.greatest(F.least(F.size(x), F.size(y) - apart), F.lit(0))
     return F.zip_with(F.slice(x, 1, n), F.slice(y, apart + 1, n), lambda a, b: F.xxhash64(a, b))
 
 
-def _seeds(table: DataFrame, *keep: str) -> DataFrame:
-    """A row for each seed: its hash and the place of its first word."""
-    runs = table.withColumn("_two", _pairs(F.col("codes"), F.col("codes"), 1)).withColumn(
-        "_three", _pairs(F.col("_two"), F.col("codes"), 2))
-    every = F.array(*[_pairs(F.col("_three"), F.col("_three"), 3 + gap) for gap in GAPS])
+def _seeds(table: DataFrame, masks: list[tuple[int, int, int]], *keep: str) -> DataFrame:
+    """A row for each seed: its hash and the place of its first word.  A text under five words is one seed."""
+    runs = table.withColumn("_2", _pairs(F.col("codes"), F.col("codes"), 1)).withColumn(
+        "_3", _pairs(F.col("_2"), F.col("codes"), 2)).withColumn("_4", _pairs(F.col("_2"), F.col("_2"), 2))
+    whole = F.when(F.size("codes").between(1, WHOLE - 1), F.array(F.xxhash64("codes"))).otherwise(F.array().cast("array<long>"))
+    every = F.array(whole, *[_pairs(F.col(f"_{a}"), F.col(f"_{b}"), a + gap) for a, b, gap in masks])
     return runs.select(*keep, F.posexplode(every).alias("mask", "_of_mask")).select(
         *keep, "mask", F.posexplode("_of_mask").alias("at", "seed"))
 
@@ -50,20 +57,26 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, overlap: int
     if its beginning is cut off); one row for each document, item and start,
     with the hash ``code`` of the document's text.
 
-    Null texts and ids are allowed: a null text holds nothing.  Items under
-    eight words are too short to tell a copy from chance and take no part.
+    No such passage is missed with the given ``overlap`` and ``agree``.  Items
+    under eight words must agree in every word, and those under five words,
+    which chance would find anywhere, only match a document that is no longer.
+
+    Null texts and ids are allowed: a null text holds nothing, nor does an item
+    without words.
     Items are broadcast, at most ``most_seeds`` seeds at a time; a larger
     benchmark takes one pass over the documents for each such part.
     """
     items = benchmark.where(F.col("text").isNotNull()).select("item_id", word_codes(F.col("text")).alias("item")).where(
-        F.size("item") >= 8)
-    parts = max(1, -(-(items.agg(F.sum(F.size("item"))).first()[0] or 0) * len(GAPS) // most_seeds))
+        F.size("item") > 0)
+    words, shortest = items.agg(F.sum(F.size("item")), F.min(F.size("item"))).first()
+    masks = MASKS + SHORT_MASKS if (shortest or overlap) < overlap else MASKS
+    parts = max(1, -(-(words or 0) * len(masks) // most_seeds))
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("code"), "text")
-    seeds = _seeds(texts.withColumn("codes", word_codes(F.col("text"))), "doc_id", "code")
+    seeds = _seeds(texts.withColumn("codes", word_codes(F.col("text"))), masks, "doc_id", "code")
     found = None
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "item"), F.lit(parts)) == part) if parts > 1 else items
-        known = _seeds(own.withColumn("codes", F.col("item")), "item_id").withColumnRenamed("at", "item_at")
+        known = _seeds(own.withColumn("codes", F.col("item")), masks, "item_id").withColumnRenamed("at", "item_at")
         hits = materialize(seeds.join(F.broadcast(known), ["mask", "seed"]).select(
             "doc_id", "code", "item_id", (F.col("at") - F.col("item_at")).alias("start")).distinct(), "seed-hits")
         one = _verified(hits, texts, own, overlap, agree)
@@ -85,7 +98,8 @@ def _verified(hits: DataFrame, texts: DataFrame, items: DataFrame, overlap: int,
         F.sequence(F.lit(1), F.greatest(F.size("same") - F.col("need") + 1, F.lit(1))),
         lambda i: F.aggregate(F.slice("same", i, F.col("need")), F.lit(0), lambda a, b: a + b)))
     agreed = pairs.select("code", "item_id", "start", need.alias("need"), same.alias("same")).withColumn(
-        "words_in_common", best).where(F.col("words_in_common") >= F.ceil(F.col("need") * agree)).select(
+        "words_in_common", best).where(F.col("words_in_common") >= F.when(
+        F.col("need") < EXACT, F.col("need")).otherwise(F.ceil(F.col("need") * agree))).select(
         "code", "item_id", "start", "words_in_common")
     return hits.join(agreed, ["code", "item_id", "start"]).select("doc_id", "code", "item_id", "start", "words_in_common")
 
