@@ -38,8 +38,9 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
     that no text is taken for a repeated passage of its own copy.  Documents
     without an id and texts without words stay.
     """
-    gone = near_duplicate_components(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
-    repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
+    # Stored first: their size is then known, and while they are small no text is moved to find them.
+    gone = materialize(near_duplicate_components(docs).where("not kept and doc_id is not null").select("doc_id").distinct(), "near-copies")
+    repeated = materialize(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
     once = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
     rest = docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
     return rest.unionByName(once).join(gone, "doc_id", "left_anti").select(docs.columns)
