@@ -15,7 +15,7 @@ from tidyfeed.llm.language_id import identify_language, language_profiles
 from tidyfeed.llm.near_duplicates import near_duplicate_components
 from tidyfeed.llm.source_mixing import mixed_blocks
 from tidyfeed.llm.substring_dedup import cut_repeated_passages
-from tidyfeed.session import materialize
+from tidyfeed.session import materialize, materialize_alone
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,7 +39,8 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
     without an id and texts without words stay.
     """
     # Stored first: their size is then known, and while they are small no text is moved to find them.
-    gone = materialize(near_duplicate_components(docs).where("not kept and doc_id is not null").select("doc_id").distinct(), "near-copies")
+    gone = materialize_alone(spark, lambda: near_duplicate_components(docs).where(
+        "not kept and doc_id is not null").select("doc_id").distinct(), "near-copies")
     repeated = materialize(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
     once = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
     rest = docs.join(repeated, "doc_id", "left_anti").select(docs.columns)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import threading
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -47,7 +49,11 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(df, purpose: str = "stage"):
+#: ``tables``: folders that :func:`materialize` wrote in this thread, in order.
+_written = threading.local()
+
+
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Compute ``df`` once, store it as Parquet under :func:`shared_dir`, and read it back.
 
     Later jobs re-read the files instead of recomputing the plan, the lineage
@@ -57,4 +63,17 @@ def materialize(df, purpose: str = "stage"):
     spark = df.sparkSession
     path = new_run_dir(spark, purpose)
     df.write.parquet(path)
+    _written.tables = [*getattr(_written, "tables", []), path]
     return spark.read.parquet(path)
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], purpose: str = "stage") -> DataFrame:
+    """Store what ``build`` returns and delete the tables that :func:`materialize` wrote for it on the way."""
+    before = len(getattr(_written, "tables", []))
+    result = materialize(build(), purpose)
+    spare = _written.tables[before:-1]
+    _written.tables = _written.tables[:before] + _written.tables[-1:]
+    for folder in spare:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return result
