@@ -1,9 +1,12 @@
 """Corpus operators on small built rows, against plain Python versions of what they compute."""
 
 import collections
+import gzip
 import itertools
 import math
 import re
+import time
+import zlib
 
 import numpy as np
 import pytest
@@ -12,11 +15,11 @@ from pyspark.sql import functions as F
 from tidyfeed.llm import language_id, line_quality, warc_derivatives
 from tidyfeed.llm.decontamination import drop_contaminated, find_benchmark_passages
 from tidyfeed.llm.near_duplicates import near_duplicate_components
-from tidyfeed.llm.source_mixing import mixed_blocks, words_taken
+from tidyfeed.llm.source_mixing import mix_slots, mixed_blocks, permuted, words_taken
 from tidyfeed.llm.substring_dedup import cut_repeated_passages
 from tidyfeed.llm.token_count import count_tokens
 from tidyfeed.llm.url_rules import Rule, judge_urls
-from tidyfeed.llm.vector_search import nearest_vectors
+from tidyfeed.llm.vector_search import FIRST, Pivots, best_of_block, first_limits, nearest_vectors, upper_bounds
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, n_words string, score string"
 rng = np.random.default_rng(5)
@@ -79,6 +82,16 @@ def test_near_duplicates(docs, rows):
         i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_slots_take_every_block_in_turn(spark):
+    plan = spark.createDataFrame([(1, 1, 2), (2, 7, 14), (3, 1000, 1500), (4, 2 ** 45, 0)], "n int, blocks long, wanted long")
+    taken = collections.Counter((r.n, r.block) for r in mix_slots(plan, 64, 1).collect())
+    assert {b for n, b in taken if n == 3} == set(range(1000)) and set(taken.values()) == {1, 2}
+    assert all(taken[2, b] == 2 for b in range(7)) and sum(taken.values()) == 1516
+    large = spark.range(2 ** 45 - 1000, 2 ** 45).selectExpr("4 n", f"{2 ** 45} blocks", "id `index`", "0 turn")
+    blocks = [r.block for r in permuted(large, 1).collect()]
+    assert len(set(blocks)) == 1000 and 0 <= min(blocks) < 2 ** 43 and 2 ** 44 < max(blocks) < 2 ** 45
+
+
 def test_mix_meets_targets(docs, rows):
     got = words_taken(docs).toPandas()
     assert len(got) == len(rows)
@@ -167,6 +180,28 @@ def test_nearest_vectors(spark):
         want |= {(q, k + 1, int(j), int(scores[j])) for k, j in enumerate(best)}
     assert {tuple(r) for r in nearest_vectors(table, "vec_id % 50 = 0").collect()} == want
     assert nearest_vectors(table.limit(0), "true").count() == 0
+    twice = table.unionByName(table.where("vec_id = 50"))
+    got = [tuple(r) for r in nearest_vectors(twice, "vec_id = 50").collect()]
+    assert sorted(got) == sorted(w for w in want if w[0] == 50)
+
+
+def test_pivots_rule_out_most_candidates(spark, data_dir):
+    table = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet").where("embedding is not null").toPandas()
+    ids, x = table["vec_id"].to_numpy(), np.floor(256 * np.stack(table["embedding"])).astype(np.int64)
+    asks = ids % 50 == 0
+    order = np.random.default_rng(2).permutation(len(x))[:FIRST]
+    pivots = Pivots(x[order[:48]])
+    bounds = upper_bounds(pivots.place(x[asks]), pivots.place(x))
+    exact = x[asks] @ x.T
+    assert (bounds >= exact).all()
+    limits = first_limits(ids[asks], x[asks], ids[order], x[order], 5)
+    scored = 0
+    for query, q, limit, bound, scores in zip(ids[asks], x[asks], limits, bounds, exact, strict=True):
+        top, n = best_of_block(query, q, limit, bound, ids, x, 5)
+        scored += n
+        others = np.flatnonzero(ids != query)
+        assert (-top[:, 0]).tolist() == sorted(scores[others], reverse=True)[:5]
+    assert scored < 0.3 * exact.size
 
 
 def test_url_rules(spark):
@@ -211,6 +246,23 @@ def test_warc_derivatives(spark):
         assert (b"outlink: http://h/x\r\n" in block) == (r.warc_type == "metadata")
 
 
+def test_broken_and_coded_pages():
+    for page in ("<a " * 3_000_000, "<title>" * 1_500_000, "<html " * 1_500_000 + ">", "<p" * 5_000_000):
+        begin = time.perf_counter()
+        warc_derivatives.title_of(page), warc_derivatives.language_and_links(page), warc_derivatives.plain_text(page)
+        assert time.perf_counter() - begin < 20
+    text = b"<title>T</title><p>one</p><a href=\"x>y\">two</a>" * 50
+    packed = gzip.compress(text)
+    chunks = b"".join(b"%x;e=1\r\n%s\r\n" % (len(c), c) for c in (packed[:20], packed[20:])) + b"0\r\n\r\n"
+    content = warc_derivatives.http_content
+    assert content({"transfer-encoding": "chunked", "content-encoding": "gzip"}, chunks) == text
+    assert content({"transfer-encoding": "chunked", "content-encoding": "gzip"}, text) == text
+    assert content({"content-encoding": "deflate"}, zlib.compress(text)[2:-4]) == text
+    assert content({"content-encoding": "gzip"}, packed[:-8]) == text
+    assert content({"content-encoding": "br"}, packed) == b""
+    assert warc_derivatives.language_and_links(text.decode()) == ("", ["x>y"] * 50)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for made in (cut_repeated_passages(none), near_duplicate_components(none), words_taken(none), mixed_blocks(none),

@@ -21,8 +21,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 PART_ROWS = 1000
 #: Slots that one task lists at a time.
 LISTED = 100_000
-#: Primes for permutations of indexes; a source may have up to 2^33 blocks.
-PRIMES = (536870909, 536870879, 536870869)
+#: Rounds of swaps in a permutation of indexes.
+SWAPS = 8
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5,
@@ -63,10 +63,19 @@ def _laid_out(docs: DataFrame, rows: int) -> DataFrame:
         "begin", F.col("offset") + F.col("inside")).drop("part", "inside", "offset")
 
 
-def _permuted(index: Column, blocks: Column, turn: Column, seed: int) -> Column:
-    """The ``index``-th of ``blocks`` in pseudorandom order; every ``turn`` has an order of its own."""
-    prime = F.coalesce(*[F.when(blocks % p != 0, F.lit(p)) for p in PRIMES])
-    return (index * prime + F.pmod(F.xxhash64("n", turn, F.lit(seed)), blocks)) % blocks
+def permuted(slots: DataFrame, seed: int) -> DataFrame:
+    """``slots`` with ``block``, the ``index``-th of ``blocks`` in pseudorandom order; every ``turn`` has an order of its own.
+
+    Each round pairs the indexes by a drawn sum and swaps a pair if its own
+    draw says so, which is a permutation for any number of blocks.
+    """
+    def swapped(at: Column, swap: Column) -> Column:
+        other = F.pmod(F.pmod(F.xxhash64("n", "turn", swap), F.col("blocks")) - at, F.col("blocks"))
+        return F.when(F.xxhash64(F.greatest(at, other), "n", "turn", swap) % 2 == 0, at).otherwise(other)
+
+    # A fold: as columns on top of each other, the rounds would double the plan each time.
+    swaps = F.array(*[F.lit(seed * SWAPS + i) for i in range(SWAPS)])
+    return slots.withColumn("block", F.coalesce(F.aggregate(swaps, F.col("index"), swapped), F.lit(0)))
 
 
 def mix_slots(plan: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
@@ -79,11 +88,10 @@ def mix_slots(plan: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
         "n", "blocks", "wanted", F.explode(F.sequence(F.lit(0), F.col("wanted") - 1, F.lit(LISTED))).alias("lo"))
     slots = stretches.repartition(max(1, min(10_000, total // LISTED)), "n", "lo").select("n", "blocks", F.explode(
         F.sequence("lo", F.least(F.col("lo") + LISTED, "wanted") - 1)).alias("slot"))
+    turns = slots.withColumn("index", F.col("slot") % F.col("blocks")).withColumn("turn", F.expr("slot div blocks"))
     draw = F.xxhash64("n", "slot", F.lit(seed))
-    return slots.select("n", _permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.floor(F.col("slot") / F.col("blocks")),
-                                       seed).alias("block"),
-                        F.pmod(draw, F.lit(max(1, -(-total // shard_blocks)))).alias("shard"),
-                        F.xxhash64(draw).alias("place"))
+    return permuted(turns, seed).select("n", "block", F.pmod(draw, F.lit(max(1, -(-total // shard_blocks)))).alias("shard"),
+                                         F.xxhash64(draw).alias("place"))
 
 
 def _prepared(docs: DataFrame, block_words: int, options: dict) -> tuple[DataFrame, DataFrame]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructType
 
 SPACE = "▁"
+#: Longer words, such as whole texts without spaces, are not remembered.
+LONGEST = 64
 #: What an unknown character scores below the worst piece.
 UNKNOWN = 10.0
 
@@ -37,7 +40,7 @@ def unigram_vocabulary(path: str) -> dict[str, float]:
 
 
 class WordCounter(dict):
-    """Pieces of each word, worked out once; at most ``most`` words are remembered."""
+    """Pieces of each word, worked out once for words of up to ``LONGEST`` letters; at most ``most`` are remembered."""
 
     def __init__(self, vocabulary: dict[str, float], byte_fallback: bool, most: int = 500_000):
         import ahocorasick
@@ -51,22 +54,25 @@ class WordCounter(dict):
 
     def __missing__(self, word: str) -> int:
         n = len(word)
-        ending: list[list[tuple[int, float]]] = [[] for _ in range(n)]
-        for end, found in self.pieces.iter(word):
-            ending[end].append(found)
-        score, count, open_ = [0.0] * (n + 1), [0] * (n + 1), [False] * (n + 1)
+        score, count, open_ = array("d", bytes(8 * n + 8)), array("q", bytes(8 * n + 8)), bytearray(n + 1)
+        matches = self.pieces.iter(word)
+        match = next(matches, None)
         for end in range(n):
             # Longest piece first; a later one must be strictly better.
-            best = None
-            for length, own in ending[end]:
+            best, length = None, 0
+            while match and match[0] == end:
+                length, own = match[1]
                 at = end + 1 - length
                 if best is None or score[at] + own > best:
                     best, pieces = score[at] + own, count[at] + 1
-            if (not ending[end] or ending[end][-1][0] > 1) and (best is None or score[end] + self.unknown > best):
+                match = next(matches, None)
+            if length != 1 and (best is None or score[end] + self.unknown > best):
                 best = score[end] + self.unknown
                 pieces = count[end] + (len(word[end].encode("utf-8", "replace")) if self.bytes else not open_[end])
                 open_[end + 1] = True
             score[end + 1], count[end + 1] = best, pieces
+        if n > LONGEST:
+            return count[n]
         if len(self) >= self.most:
             self.clear()
         self[word] = count[n]

@@ -13,19 +13,23 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from urllib.parse import urljoin
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 KEPT = ("WARC-Target-URI", "WARC-Date", "WARC-IP-Address", "WARC-Warcinfo-ID", "WARC-Payload-Digest")
 _HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|$)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|$)")
 _BREAK = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|title|head|body|pre|blockquote)\b[^>]*>")
 _TAG = re.compile(r"(?s)<[/!?a-zA-Z][^>]*>")
-_TITLE = re.compile(r"(?is)<title[^>]*>(.*?)</title")
-_LANG = re.compile(r"""(?is)<html[^>]*\blang\s*=\s*["']?([\w-]+)""")
-_HREF = re.compile(r"""(?is)<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
+_TITLE, _TITLE_END = re.compile(r"(?i)<title[^>]*>"), re.compile(r"(?i)</title")
+_LINKING = re.compile(r"(?i)<(a|html)\b[^>]*")
+_LANG = re.compile(r"""(?i)\blang\s*=\s*["']?([\w-]+)""")
+_HREF = re.compile(r"(?i)\bhref\s*=\s*")
+_VALUE = re.compile(r"""(?s)"([^"]*)"|'([^']*)'|([^\s>]+)""")
 
 
 def digest(block: bytes) -> str:
@@ -40,9 +44,77 @@ def parse_headers(block: bytes) -> tuple[str, dict[str, str], bytes]:
     return first, {k.strip().lower(): v.strip() for k, _, v in pairs}, body
 
 
+def unchunked(body: bytes) -> bytes:
+    """The content of a body sent in chunks; as it is from where no chunk begins."""
+    parts, at = [], 0
+    while chunk := re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n").match(body, at):
+        size = int(chunk[1], 16)
+        if not size:
+            return b"".join(parts)
+        parts.append(body[chunk.end():chunk.end() + size])
+        at = chunk.end() + size + 2
+    return b"".join([*parts, body[at:]])
+
+
+def unpacked(body: bytes) -> bytes:
+    """The content of a gzip or deflate body, up to where it breaks off; other bodies as they are."""
+    for window in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
+        parts, rest = [], body
+        try:
+            while rest:
+                stream = zlib.decompressobj(window)
+                parts.append(stream.decompress(rest))
+                rest = stream.unused_data
+        except zlib.error:
+            pass
+        if parts:
+            return b"".join(parts)
+    return body
+
+
+def http_content(http: dict[str, str], body: bytes) -> bytes:
+    """The body without the codings its headers name.
+
+    Archives often store the plain body under the headers of the coded one, so
+    a body that is not in the named coding stays as it is.  Bodies in codings
+    other than gzip and deflate can't be read and count as empty.
+    """
+    if "chunked" in http.get("transfer-encoding", "").lower():
+        body = unchunked(body)
+    for coding in reversed(http.get("content-encoding", "").lower().split(",")):
+        if coding.strip() in ("gzip", "x-gzip", "deflate"):
+            body = unpacked(body)
+        elif coding.strip() not in ("", "identity"):
+            return b""
+    return body
+
+
+def title_of(markup: str) -> str:
+    begin = _TITLE.search(markup)
+    end = begin and _TITLE_END.search(markup, begin.end())
+    return " ".join(html.unescape(markup[begin.end():end.start()]).split()) if end else ""
+
+
+def language_and_links(markup: str) -> tuple[str, list[str]]:
+    """The page's declared language and the targets of its links, in one pass over the tags that hold them."""
+    language, links, at = "", [], 0
+    while tag := _LINKING.search(markup, at):
+        at = tag.end()
+        if tag[1].lower() == "html":
+            found = None if language else _LANG.search(markup, tag.start(), at)
+            language = found[1] if found else language
+        elif (name := _HREF.search(markup, tag.start(), at)) and (value := _VALUE.match(markup, name.end())):
+            links.append("".join(html.unescape(next(x for x in value.groups() if x is not None)).split()))
+            at = max(at, value.end())
+    return language, links
+
+
 def plain_text(page: str) -> str:
     """The visible text: a line for each block, single spaces, no markup."""
-    bare = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page))))
+    shown = _HIDDEN.sub(" ", page)
+    # No tag ends after the last ">"; looking for one from every "<" there would take the square of the time.
+    closed = shown.rfind(">") + 1
+    bare = html.unescape(_TAG.sub("", _BREAK.sub("\n", shown[:closed])) + shown[closed:])
     return "\n".join(line for line in (" ".join(x.split()) for x in bare.split("\n")) if line)
 
 
@@ -66,17 +138,17 @@ def derive(record: bytes) -> list[tuple[str, str, str, bytes]]:
         return []
     size = source.get("content-length", "")
     status, http, body = parse_headers(rest[:int(size)] if size.isdecimal() else rest)
+    body = http_content(http, body)
     charset = re.search(r"charset=[\"']?([\w.:-]+)", http.get("content-type", ""), re.I)
     try:
         page = body.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
         page = body.decode("utf-8", "replace")
     markup = _HIDDEN.sub(" ", page)
-    found = [("title", " ".join(html.unescape(t[1]).split()) if (t := _TITLE.search(markup)) else ""),
-             ("language", t[1] if (t := _LANG.search(markup)) else ""), ("http-status", (status.split(" ") + [""])[1])]
+    language, links = language_and_links(markup)
+    found = [("title", title_of(markup)), ("language", language), ("http-status", (status.split(" ") + [""])[1])]
     base = source.get("warc-target-uri", "")
-    for link in _HREF.finditer(markup):
-        target = "".join(html.unescape(next(x for x in link.groups() if x is not None)).split())
+    for target in links:
         try:
             found.append(("outlink", urljoin(base, target)))
         except ValueError:
@@ -97,18 +169,22 @@ def derive_records(responses: DataFrame, key: str) -> DataFrame:
     Null, broken and other records than responses give no rows; a repeated
     record gives its rows again, with the same ids.  Digests are SHA-1 in
     base 32, and the response's own payload digest is kept under
-    WARC-Source-Payload-Digest.
+    WARC-Source-Payload-Digest.  Chunked, gzip and deflate bodies are decoded
+    first.  A key named like another column of the result is called
+    ``source_`` and its name.
     """
+    named = f"source_{key}" if key.lower() in ("warc_type", "record_id", "refers_to", "record") else key
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for lo in range(0, b.num_rows, 256):
                 part = b.slice(lo, 256)
-                made = [(i, *d) for i, r in enumerate(part.column("record").to_pylist()) if r for d in derive(r)]
+                made = [(i, *d) for i, r in enumerate(part.column(1).to_pylist()) if r for d in derive(r)]
                 at, kind, own, refers, whole = zip(*made, strict=True) if made else ((),) * 5
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(at, pa.int64())), *(pa.array(x, pa.string()) for x in (kind, own, refers)),
-                     pa.array(whole, pa.binary())], [key, "warc_type", "record_id", "refers_to", "record"])
+                     pa.array(whole, pa.binary())], [named, "warc_type", "record_id", "refers_to", "record"])
 
     kind = responses.schema[key].dataType.simpleString()
-    return responses.select(key, "record").mapInArrow(
-        run, f"`{key}` {kind}, warc_type string, record_id string, refers_to string, record binary")
+    return responses.select(F.col(key).alias(named), F.col("record").alias("record")).mapInArrow(
+        run, f"`{named}` {kind}, warc_type string, record_id string, refers_to string, record binary")
