@@ -157,6 +157,23 @@ def test_label_propagation_matches_brute_force(spark):
     assert {r.node: r.community for r in got.collect()} == brute_label_propagation(edges)
 
 
+def test_label_propagation_ends_where_no_node_wants_another_label(spark):
+    rng = random.Random(4)
+    edges = [(a, a + 20, 1.0) for a in range(20)] + [(rng.randrange(40), rng.randrange(40), 0.5) for _ in range(40)]
+    got = label_propagation(spark.createDataFrame(edges, "a bigint, b bigint, weight double"), joint_rounds=1)
+    labels = {r.node: r.community for r in got.collect()}
+    near = {n: {} for n in labels}
+    for a, b, w in edges:
+        if a != b:
+            near[a][b] = near[a].get(b, 0.0) + w
+            near[b][a] = near[b].get(a, 0.0) + w
+    for n, others in near.items():
+        score = {labels[n]: max(others.values())}
+        for m, w in others.items():
+            score[labels[m]] = score.get(labels[m], 0.0) + w
+        assert min(score, key=lambda lab: (-score[lab], lab)) == labels[n]
+
+
 def test_hashtag_topic_clusters_consistency(spark, data_dir):
     got = hashtag_topic_clusters(spark, os.path.join(data_dir, "sf0.001")).collect()
     assert got and len({r.hashtag_id for r in got}) == len(got)

@@ -166,7 +166,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} rounds")
 
 
-def label_propagation(edges: DataFrame, max_rounds: int = 30) -> DataFrame:
+def label_propagation(edges: DataFrame, joint_rounds: int = 30) -> DataFrame:
     """``(node, community)`` by weighted label propagation over undirected ``(a, b, weight)``.
 
     Every node starts with its own id as label.  In each round a node takes
@@ -174,15 +174,21 @@ def label_propagation(edges: DataFrame, max_rounds: int = 30) -> DataFrame:
     its own label, counted with the weight of its strongest edge (which damps
     the flip-flopping of synchronous updates).  Scores are compared after
     rounding to nine decimals and ties go to the smallest label, so the result
-    does not depend on summation order.  Stops when no label changes or after
-    ``max_rounds``.  Only nodes on an edge with positive weight appear.
+    does not depend on summation order.  Only nodes on an edge with positive
+    weight appear.
+
+    Stops when no node wants another label.  Nodes that change together can
+    swap labels for ever, so after ``joint_rounds`` a node waits while a
+    neighbour with a smaller id wants to change.  From then on each change adds
+    to the weight of edges inside communities, and so the rounds must end.
     """
     links = edges.where((F.col("a") != F.col("b")) & (F.col("weight") > 0)).select("a", "b", "weight")
     both = _checkpoint(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight"))
                        .groupBy("a", "b").agg(F.sum("weight").alias("weight")))
     own = _checkpoint(both.groupBy(F.col("a").alias("node")).agg(F.max("weight").alias("self_weight")))
     labels = own.select("node", F.col("node").alias("label"))
-    for _ in range(max_rounds):
+    done = 0
+    while True:
         votes = both.join(labels.select(F.col("node").alias("b"), "label"), "b").select(
             F.col("a").alias("node"), "label", "weight")
         keep = labels.join(own, "node").select("node", "label", F.col("self_weight").alias("weight"))
@@ -190,13 +196,19 @@ def label_propagation(edges: DataFrame, max_rounds: int = 30) -> DataFrame:
             F.round(F.sum("weight"), 9).alias("score"))
         best = tally.groupBy("node").agg(
             F.min(F.struct(F.negative("score").alias("s"), F.col("label").alias("l"))).alias("best"))
-        nxt = _checkpoint(best.select("node", F.col("best.l").alias("label")))
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("community"))
+        wanted = _checkpoint(best.select("node", F.col("best.l").alias("label")).join(
+            labels.withColumnRenamed("label", "old"), "node"))
+        movers = wanted.where(F.col("label") != F.col("old")).select("node")
+        if movers.isEmpty():
+            return wanted.select("node", F.col("label").alias("community"))
+        done += 1
+        if done <= joint_rounds:
+            labels = wanted.select("node", "label")
+            continue
+        waiting = both.where(F.col("b") < F.col("a")).join(movers.withColumnRenamed("node", "b"), "b", "left_semi").select(
+            F.col("a").alias("node"), F.lit(True).alias("waits")).distinct()
+        labels = _checkpoint(wanted.join(waiting, "node", "left").select(
+            "node", F.when(F.col("waits"), F.col("old")).otherwise(F.col("label")).alias("label")))
 
 
 def tree_sizes(nodes: DataFrame, parents: DataFrame) -> DataFrame:
