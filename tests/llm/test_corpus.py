@@ -106,6 +106,13 @@ def test_mix_meets_targets(docs, rows):
     assert mixed_blocks(docs, block_words=64).where("text is null or text = ''").count() == 0
 
 
+def test_mix_holds_no_list_of_blocks_whole(docs):
+    taken = words_taken(docs)
+    taken.collect()
+    plan = taken._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_benchmark_passages_survive_a_changed_word(spark):
     item, other = prose(30), prose(40)
     changed = item.split(" ")

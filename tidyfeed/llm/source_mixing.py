@@ -126,12 +126,14 @@ def words_taken(docs: DataFrame, block_words: int = 64, seed: int = 1, **options
     no words and give none; a null source is a source; rows may repeat.
     """
     placed, plan = _prepared(docs, block_words, options)
+    # Blocks and documents are as many as the input has: merged, neither side is ever held whole.
     times = mix_slots(plan, 1024, seed).groupBy("n", "block").agg(F.count("*").alias("times"))
-    given = _pieces(placed).join(times, ["n", "block"]).groupBy("n", "begin").agg(
+    given = _pieces(placed).join(times.hint("merge"), ["n", "block"]).groupBy("n", "begin").agg(
         F.sum(F.col("words") * F.col("times")).alias("taken"))
-    given = given.withColumn("some", F.lit(True))
-    return placed.withColumn("some", F.col("size") > 0).join(given, ["n", "begin", "some"], "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+    own = ["doc_id", "size", "source_size", "target"]
+    return placed.where("size > 0").join(given.hint("merge"), ["n", "begin"], "left").select(
+        *own, F.coalesce("taken", F.lit(0)).alias("taken")).unionByName(
+        placed.where("size = 0").select(*own, F.lit(0).cast("long").alias("taken")))
 
 
 def mixed_blocks(docs: DataFrame, block_words: int = 1024, shard_blocks: int = 1024, seed: int = 1, **options) -> DataFrame:
@@ -145,10 +147,10 @@ def mixed_blocks(docs: DataFrame, block_words: int = 1024, shard_blocks: int = 1
     # Both sides have one hashed key, so the texts move once; a repeated row stands once for each place it has.
     own = docs.where(F.col("text").isNotNull()).select(
         F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("code"), "text").dropDuplicates(["id", "code"])
-    texts = placed.withColumn("id", F.xxhash64("doc_id")).join(own, ["id", "code"]).withColumn(
+    texts = placed.withColumn("id", F.xxhash64("doc_id")).join(own.hint("merge"), ["id", "code"]).withColumn(
         "w", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
     pieces = _pieces(texts, "doc_id", "source", "w").select(
         "n", "block", "doc_id", "source", F.col("begin").alias("part"),
         F.array_join(F.slice("w", F.col("skip").cast("int") + 1, F.col("words").cast("int")), " ").alias("text"))
-    return pieces.join(mix_slots(plan, shard_blocks, seed), ["n", "block"]).select(
+    return pieces.join(mix_slots(plan, shard_blocks, seed).hint("merge"), ["n", "block"]).select(
         "shard", "place", "part", "source", "doc_id", "text")
