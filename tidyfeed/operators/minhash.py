@@ -16,6 +16,7 @@ operations; only the permutation step runs in Python, on Arrow batches:
    common bucket are candidates.  A pair of Jaccard similarity ``s`` becomes a
    candidate with probability ``1 - (1 - s**rows)**bands`` (0.998 at 0.8 for
    the defaults, 0.27 at 0.5).
+   Pairs whose sizes or hashed words already differ too much are dropped there.
 4. Every candidate is checked with the exact Jaccard similarity of the two
    sets, so no returned pair is below the threshold.
 5. Set pairs are expanded back to the ids holding each set; ids holding the
@@ -90,19 +91,43 @@ def jaccard(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
+def word_bits(words: Column) -> Column:
+    """64 bits, each telling whether an odd number of ``words`` falls on it.
+
+    Every word that only one of two sets holds turns over one bit, so the bits
+    of two sets differ in no more places than the sets differ in words.
+    """
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(w).bitwiseAND(F.lit(63)).cast("int"))))
+
+
+def candidate_pairs(sets: DataFrame, threshold: float, bands: int = 20, rows: int = 6) -> DataFrame:
+    """``(set_a, set_b)`` for ``set_a < set_b`` that share a bucket and may reach ``threshold``.
+
+    Sets of few common words meet in buckets very often, and such pairs grow
+    with the square of the input.  Sizes and :func:`word_bits` travel with each
+    set and rule most of them out where they meet, before they are stored or
+    sent anywhere.  No pair that reaches ``threshold`` is ruled out.
+    """
+    signed = sets.select("set_id", F.size("words").alias("n"), word_bits(F.col("words")).alias("bits"),
+                         minhash_signature(F.col("words"), bands * rows).alias("sig"))
+    buckets = signed.select("set_id", "n", "bits", F.explode(band_keys(F.col("sig"), bands, rows)).alias("bucket"))
+    side = lambda s: buckets.select("bucket", *[F.col(c).alias(f"{c}_{s}") for c in ("set_id", "n", "bits")])
+    # Words in one set only, for sets that are just similar enough.
+    most = (F.col("n_a") + F.col("n_b")) * ((1 - threshold) / (1 + threshold)) + 1e-6
+    return (side("a").join(side("b"), "bucket")
+            .where((F.col("set_id_a") < F.col("set_id_b")) & (F.abs(F.col("n_a") - F.col("n_b")) <= most)
+                   & (F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= most))
+            .select(F.col("set_id_a").alias("set_a"), F.col("set_id_b").alias("set_b")).distinct())
+
+
 def similar_sets(sets: DataFrame, threshold: float, bands: int = 20, rows: int = 6) -> DataFrame:
     """``(set_a, set_b, similarity)`` for ``set_a < set_b`` with Jaccard >= ``threshold``.
 
     ``sets`` has a unique ``set_id`` and distinct, non-empty ``words`` in each
     row; it is read several times, so pass a stored table.
     """
-    signed = sets.select("set_id", minhash_signature(F.col("words"), bands * rows).alias("sig"))
-    buckets = signed.select("set_id", F.explode(band_keys(F.col("sig"), bands, rows)).alias("bucket"))
-    candidates = (buckets.select("bucket", F.col("set_id").alias("set_a"))
-                  .join(buckets.select("bucket", F.col("set_id").alias("set_b")), "bucket")
-                  .where(F.col("set_a") < F.col("set_b"))
-                  .select("set_a", "set_b").distinct())
-    return (candidates
+    return (candidate_pairs(sets, threshold, bands, rows)
             .join(sets.select(F.col("set_id").alias("set_a"), F.col("words").alias("words_a")), "set_a")
             .join(sets.select(F.col("set_id").alias("set_b"), F.col("words").alias("words_b")), "set_b")
             .select("set_a", "set_b", jaccard(F.col("words_a"), F.col("words_b")).alias("similarity"))
