@@ -2,6 +2,7 @@
 
 import random
 
+from tidyfeed.operators import minhash
 from tidyfeed.operators.minhash import near_duplicate_pairs
 
 
@@ -67,3 +68,14 @@ def test_near_duplicates_of_one_hot_text(spark):
     got = near_duplicate_pairs(spark.createDataFrame(docs, "id bigint, text string")).collect()
     assert {(r.id_a, r.id_b) for r in got} == set(truth)
     assert len(got) == 40 * 39 // 2 + 40
+
+
+def test_sets_of_common_words_rarely_become_candidates(spark):
+    """Texts of few common words share many buckets; only pairs that may be similar enough are kept."""
+    rng = random.Random(7)
+    sets = {i: sorted(rng.sample([f"w{k}" for k in range(24)], 12)) for i in range(600)}
+    near = {(a, b) for a in sets for b in sets if a < b and len(set(sets[a]) & set(sets[b])) >= 0.8 * len(set(sets[a]) | set(sets[b]))}
+    table = minhash.materialize(spark.createDataFrame(list(sets.items()), "set_id bigint, words array<string>"))
+    kept = {(r.set_a, r.set_b) for r in minhash.candidate_pairs(table, 0.8).collect()}
+    assert len(near & kept) >= 0.9 * len(near) > 0
+    assert len(kept) < 3 * len(near)
