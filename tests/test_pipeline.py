@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.fixtures import AUTHOR_LINES, EXPECTED, POST_LINES, line_frame
 from tidyfeed.plans import pipeline
-from tidyfeed.plans.incremental import load_days
+from tidyfeed.plans.incremental import lines_by_day, load_days
 from tidyfeed.plans.tables import TABLE_NAMES, FeedModel
 
 
@@ -114,3 +114,13 @@ def test_daily_load_ends_equal_to_full_load(spark):
     full = FeedModel(posts, authors).tables()
     for t in TABLE_NAMES:
         assert rows(built[t].select(*full[t].columns)) == rows(full[t]), t
+
+
+def test_a_day_reads_only_its_own_files(spark, feeds):
+    days = [dt.datetime(2022, 3, d) for d in (2, 3, 3)]
+    lines = spark.createDataFrame([(i, "f", d, "{}") for i, d in enumerate(days)],
+                                  "seq bigint, source_file string, delivered_at timestamp, line string")
+    stored = lines_by_day(spark, lines, os.path.join(tempfile.mkdtemp(prefix="run-"), "lines"))
+    third = stored.where(F.col("load_day") == F.lit(dt.date(2022, 3, 3)))
+    assert sorted(r.seq for r in third.collect()) == [1, 2]
+    assert "PartitionFilters: [isnotnull(load_day" in third._jdf.queryExecution().executedPlan().toString()

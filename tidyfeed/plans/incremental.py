@@ -31,6 +31,7 @@ from tidyfeed.operators.keys import dictionary_by_first_use, resolve_to_dictiona
 from tidyfeed.plans import staging
 from tidyfeed.plans.pipeline import in_parallel, path_exists
 from tidyfeed.plans.tables import CHILD_ARRAYS, TABLE_NAMES, FeedModel
+from tidyfeed.sources import feeds
 
 DAY = "load_day"
 CHILD_TABLES = {"annotations": "annotations", "links": "links", "staged_references": "references",
@@ -128,6 +129,15 @@ def finish(spark: SparkSession, target: str) -> dict[str, DataFrame]:
 LOG_SCHEMA = "delivery_date date, new_conversations bigint, new_authors bigint, total_conversations bigint"
 
 
+def lines_by_day(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
+    """``lines`` stored in ``folder`` with a folder for each UTC day of delivery, ``load_day``.
+
+    A day's lines are then read alone, not looked for among those of all days.
+    """
+    lines.select(*staging.LINE_COLUMNS, utc_day(F.col("delivered_at")).alias(DAY)).write.partitionBy(DAY).parquet(folder)
+    return spark.read.schema(f"{feeds.LINE_SCHEMA}, {DAY} date").parquet(folder)
+
+
 def load_days(spark: SparkSession, post_lines: DataFrame, author_lines: DataFrame, target: str) -> DataFrame:
     """Load every delivery day in order into a new ``target``; returns one row per day that delivered lines.
 
@@ -136,13 +146,14 @@ def load_days(spark: SparkSession, post_lines: DataFrame, author_lines: DataFram
     The list of days (one value per delivery date) is the only thing brought
     to the driver, besides a few counts per day.
     """
-    day_of = utc_day(F.col("delivered_at"))
-    days = sorted({r[0] for r in post_lines.select(day_of).union(author_lines.select(day_of)).distinct().collect()})
+    posts = lines_by_day(spark, post_lines, os.path.join(target, "_lines", "posts"))
+    authors = lines_by_day(spark, author_lines, os.path.join(target, "_lines", "authors"))
+    days = sorted({r[0] for r in posts.select(DAY).union(authors.select(DAY)).distinct().collect()})
+    of_day = lambda lines, day: feeds.spread(lines.where(F.col(DAY) == F.lit(day)).drop(DAY))
     offsets = {k: 0 for k in CHILD_ARRAYS}
     log, total = [], 0
     for day in days:
-        got = append_day(spark, target, day, post_lines.where(day_of == F.lit(day)),
-                         author_lines.where(day_of == F.lit(day)), offsets)
+        got = append_day(spark, target, day, of_day(posts, day), of_day(authors, day), offsets)
         total += got["new_conversations"]
         log.append((day, got["new_conversations"], got["new_authors"], total))
     if days:
