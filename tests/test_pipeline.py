@@ -124,3 +124,10 @@ def test_a_day_reads_only_its_own_files(spark, feeds):
     third = stored.where(F.col("load_day") == F.lit(dt.date(2022, 3, 3)))
     assert sorted(r.seq for r in third.collect()) == [1, 2]
     assert "PartitionFilters: [isnotnull(load_day" in third._jdf.queryExecution().executedPlan().toString()
+
+
+def test_parsed_lines_are_not_parsed_again(spark, feeds):
+    first, second = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    counts = rows(pipeline.normalize_feeds(spark, *feeds, first))
+    parsed = pipeline.parsed_lines(spark, first)
+    assert rows(pipeline.normalize_feeds(spark, None, None, second, parsed=parsed)) == counts

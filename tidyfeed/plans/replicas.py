@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tidyfeed.functions.scalars import strip_nul, utc_day
 from tidyfeed.operators.checks import union_all
-from tidyfeed.plans.pipeline import TABLE_NAMES, normalize_feeds, normalize_feeds_to_new_dir, published_dir
+from tidyfeed.plans import staging
+from tidyfeed.plans.pipeline import (TABLE_NAMES, normalize_feeds, normalize_feeds_to_new_dir, parsed_lines,
+                                     published_dir)
 from tidyfeed.plans.publish import PARENTS_FIRST
 from tidyfeed.plans.upkeep import refresh_counters, take_down
 from tidyfeed.session import materialize, new_run_dir
@@ -100,9 +102,14 @@ def replica_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     posts, authors = feeds.read_post_lines(spark, tables_dir), feeds.read_author_lines(spark, tables_dir)
     rechecks = feeds.read_recheck_lines(spark, tables_dir)
-    old = _tables(spark, normalize_feeds_to_new_dir(spark, tables_dir))
-    grown, kept = new_run_dir(spark, "normalized"), new_run_dir(spark, "after-takedowns")
-    normalize_feeds(spark, feeds.one_after_the_other(posts, feeds.read_partner_lines(spark, tables_dir)), authors, grown)
+    first, grown, kept = (new_run_dir(spark, name) for name in ("normalized", "normalized", "after-takedowns"))
+    normalize_feeds(spark, posts, authors, first)
+    old = _tables(spark, published_dir(spark, first))
+    # Parsing costs most of a load, so the second one parses only the lines that are new.
+    own, known_authors = parsed_lines(spark, first)
+    partner = materialize(staging.stage_posts(feeds.read_partner_lines(spark, tables_dir)), "parsed-partner-lines")
+    both = feeds.one_after_the_other(own, partner)
+    normalize_feeds(spark, both, authors, grown, parsed=(both, known_authors))
     take_down(spark, published_dir(spark, grown), rechecks, kept)
     new = _tables(spark, published_dir(spark, kept))
     new["conversations"] = refresh_counters(new["conversations"], rechecks)
