@@ -23,3 +23,8 @@ def test_only_tables_stored_on_the_way_are_deleted(spark):
     assert folders() == [True, True]
     assert [r.id for r in result.collect()] == [2]
     assert not any(os.path.exists(f.removeprefix("file://")) for df in inner for f in df.inputFiles())
+
+
+def test_stored_texts_are_small(spark):
+    texts = spark.range(20_000).selectExpr("id", "sha2(string(id % 5000), 256) as text")
+    assert all(f.endswith(".zstd.parquet") for f in materialize(texts).inputFiles())
