@@ -1,9 +1,15 @@
 """Near-duplicate pairs against an all-pairs Jaccard computed in plain Python."""
 
+import json
 import random
+from collections import Counter
 
+from pyspark.sql import functions as F
+
+from tests.fixtures import line_frame
 from tidyfeed.operators import minhash
 from tidyfeed.operators.minhash import near_duplicate_pairs
+from tidyfeed.plans.sketches import near_duplicate_posts
 
 
 def brute_pairs(docs, threshold=0.8, min_words=5):
@@ -79,3 +85,33 @@ def test_sets_of_common_words_rarely_become_candidates(spark):
     kept = {(r.set_a, r.set_b) for r in minhash.candidate_pairs(table, 0.8).collect()}
     assert len(near & kept) >= 0.9 * len(near) > 0
     assert len(kept) < 3 * len(near)
+
+
+def test_sets_alone_in_a_bucket_are_left_out(spark):
+    """Only rows of buckets that several sets share are moved on, and all of them."""
+    rng = random.Random(9)
+    vocab = [f"w{k}" for k in range(5000)]
+    sets = {i: sorted(rng.sample(vocab, 20)) for i in range(300)}
+    sets |= {1000 + i: sorted({*sets[i][:-1], "other"}) for i in range(5)}
+    table = minhash.materialize(spark.createDataFrame(list(sets.items()), "set_id bigint, words array<string>"))
+    signed = table.select("set_id", minhash.minhash_signature(F.col("words"), 120).alias("sig"))
+    banded = signed.select("set_id", minhash.band_keys(F.col("sig"), 20, 6).alias("buckets"))
+    every = [(bucket, r.set_id) for r in banded.collect() for bucket in r.buckets]
+    held = Counter(bucket for bucket, _ in every)
+    got = [(r.bucket, r.set_id) for r in minhash.shared_buckets(table).collect()]
+    assert sorted(got) == sorted(row for row in every if held[row[0]] > 1)
+    assert 0 < len(got) < len(every) / 10
+
+
+def test_only_the_first_line_of_a_post_is_compared(spark, tmp_path):
+    """Made-up posts: 3 came again later with the text of 1, and a line without an author is unusable."""
+    text = "the river has flooded the old town again this week"
+    post = lambda i, text, **more: json.dumps({
+        "id": str(i), "author_id": "7", "text": text, "possibly_sensitive": False, "lang": "en", "source": "web",
+        "created_at": "2022-03-01T08:00:00Z",
+        "public_metrics": {f"{c}_count": 0 for c in ("retweet", "reply", "like", "quote")}, **more})
+    lines = [post(1, text), post(2, text.upper()), post(3, "quite another text about the weather"), post(3, text),
+             post(4, text, author_id=None), post(5, f"{text} sadly")]
+    line_frame(spark, lines).write.parquet(str(tmp_path / "post_lines.parquet"))
+    got = {(r.id_a, r.id_b): r.similarity for r in near_duplicate_posts(spark, str(tmp_path)).collect()}
+    assert got == {(1, 2): 1.0, (1, 5): 0.9, (2, 5): 0.9}

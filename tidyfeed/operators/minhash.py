@@ -5,8 +5,9 @@ operations; only the permutation step runs in Python, on Arrow batches:
 
 1. Each text becomes the set of its lower-cased words (split on any Unicode
    white space).  Texts with identical sets are collapsed to one set, named by
-   the smallest id holding it, with a ``min`` aggregate that combines on the
-   map side, so a text copied by a third of all posts costs one row per task.
+   the smallest id holding it, with a ``min`` aggregate over a short key that
+   combines on the map side, so a text copied by a third of all posts costs one
+   row per task.
 2. Each distinct set gets ``bands * rows`` MinHash values.  Every word is
    hashed once in the JVM (``xxhash64``); an Arrow-batched pandas UDF then
    applies ``bands * rows`` fixed 64-bit permutations (multiply-add by an odd
@@ -16,6 +17,7 @@ operations; only the permutation step runs in Python, on Arrow batches:
    common bucket are candidates.  A pair of Jaccard similarity ``s`` becomes a
    candidate with probability ``1 - (1 - s**rows)**bands`` (0.998 at 0.8 for
    the defaults, 0.27 at 0.5).
+   Buckets that hold a single set, which nearly all do, are left out first.
    Pairs whose sizes or hashed words already differ too much are dropped there.
 4. Every candidate is checked with the exact Jaccard similarity of the two
    sets, so no returned pair is below the threshold.
@@ -27,7 +29,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyfeed.session import materialize
@@ -101,18 +103,30 @@ def word_bits(words: Column) -> Column:
         F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(w).bitwiseAND(F.lit(63)).cast("int"))))
 
 
+def shared_buckets(sets: DataFrame, bands: int = 20, rows: int = 6) -> DataFrame:
+    """``(bucket, set_id)`` of every set that meets another one in a bucket.
+
+    Each set lies in ``bands`` buckets, nearly all of which hold nothing else.
+    Their rows are moved once, with no more than these two columns.
+    """
+    signed = sets.select("set_id", minhash_signature(F.col("words"), bands * rows).alias("sig"))
+    buckets = signed.select("set_id", F.explode(band_keys(F.col("sig"), bands, rows)).alias("bucket"))
+    ordered = Window.partitionBy("bucket").orderBy("set_id")
+    return buckets.select("bucket", "set_id", F.coalesce(F.lag("set_id").over(ordered), F.lead("set_id").over(ordered)).alias(
+        "_other")).where(F.col("_other").isNotNull()).select("bucket", "set_id")
+
+
 def candidate_pairs(sets: DataFrame, threshold: float, bands: int = 20, rows: int = 6) -> DataFrame:
     """``(set_a, set_b)`` for ``set_a < set_b`` that share a bucket and may reach ``threshold``.
 
     Sets of few common words meet in buckets very often, and such pairs grow
-    with the square of the input.  Sizes and :func:`word_bits` travel with each
-    set and rule most of them out where they meet, before they are stored or
-    sent anywhere.  No pair that reaches ``threshold`` is ruled out.
+    with the square of the input.  Sizes and :func:`word_bits` of the sets that
+    meet rule most of them out before they are stored or sent anywhere.  No
+    pair that reaches ``threshold`` is ruled out.
     """
-    signed = sets.select("set_id", F.size("words").alias("n"), word_bits(F.col("words")).alias("bits"),
-                         minhash_signature(F.col("words"), bands * rows).alias("sig"))
-    buckets = signed.select("set_id", "n", "bits", F.explode(band_keys(F.col("sig"), bands, rows)).alias("bucket"))
-    side = lambda s: buckets.select("bucket", *[F.col(c).alias(f"{c}_{s}") for c in ("set_id", "n", "bits")])
+    traits = sets.select("set_id", F.size("words").alias("n"), word_bits(F.col("words")).alias("bits"))
+    met = shared_buckets(sets, bands, rows).join(traits, "set_id")
+    side = lambda s: met.select("bucket", *[F.col(c).alias(f"{c}_{s}") for c in ("set_id", "n", "bits")])
     # Words in one set only, for sets that are just similar enough.
     most = (F.col("n_a") + F.col("n_b")) * ((1 - threshold) / (1 + threshold)) + 1e-6
     return (side("a").join(side("b"), "bucket")
@@ -127,9 +141,13 @@ def similar_sets(sets: DataFrame, threshold: float, bands: int = 20, rows: int =
     ``sets`` has a unique ``set_id`` and distinct, non-empty ``words`` in each
     row; it is read several times, so pass a stored table.
     """
-    return (candidate_pairs(sets, threshold, bands, rows)
-            .join(sets.select(F.col("set_id").alias("set_a"), F.col("words").alias("words_a")), "set_a")
-            .join(sets.select(F.col("set_id").alias("set_b"), F.col("words").alias("words_b")), "set_b")
+    pairs = materialize(candidate_pairs(sets, threshold, bands, rows), "candidate-pairs")
+    # Stored, so that their number is known and the words of all other sets stay where they are.
+    paired = materialize(pairs.select(F.explode(F.array("set_a", "set_b")).alias("set_id")).distinct(), "paired-sets")
+    words = materialize(sets.select("set_id", "words").join(paired, "set_id", "left_semi"), "paired-words")
+    return (pairs
+            .join(words.select(F.col("set_id").alias("set_a"), F.col("words").alias("words_a")), "set_a")
+            .join(words.select(F.col("set_id").alias("set_b"), F.col("words").alias("words_b")), "set_b")
             .select("set_a", "set_b", jaccard(F.col("words_a"), F.col("words_b")).alias("similarity"))
             .where(F.col("similarity") >= threshold))
 
@@ -141,20 +159,33 @@ def near_duplicate_pairs(docs: DataFrame, threshold: float = 0.8, min_words: int
     ``docs`` has columns ``id`` (unique) and ``text``.  Texts with fewer than
     ``min_words`` distinct words take no part.
     """
-    words = (docs.select("id", word_set(F.col("text")).alias("words"))
-             .where(F.size("words") >= min_words)
-             .withColumn("set_key", F.xxhash64("words")))
-    # Sets and members are each read several times below; compute and store them once.
-    sets = materialize(words.groupBy("set_key", "words").agg(F.min("id").alias("set_id")), "word-sets")
-    members = materialize(words.join(sets, ["set_key", "words"]).select("id", "set_id"), "word-set-members")
-
-    checked = similar_sets(sets, threshold, bands, rows)
-    across = (checked
-              .join(members.select(F.col("set_id").alias("set_a"), F.col("id").alias("x")), "set_a")
-              .join(members.select(F.col("set_id").alias("set_b"), F.col("id").alias("y")), "set_b")
-              .select(F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"), "similarity"))
-    within = (members.select("set_id", F.col("id").alias("id_a"))
-              .join(members.select("set_id", F.col("id").alias("id_b")), "set_id")
+    worded = materialize(docs.select("id", word_set(F.col("text")).alias("words")), "word-sets")
+    return near_duplicate_word_sets(worded, threshold, min_words, bands, rows)
+
+
+def near_duplicate_word_sets(worded: DataFrame, threshold: float = 0.8, min_words: int = 5,
+                             bands: int = 20, rows: int = 6) -> DataFrame:
+    """:func:`near_duplicate_pairs` of texts given as ``id`` and ``words`` (from :func:`word_set`).
+
+    ``worded`` is read several times, so its words should be stored.
+    """
+    worded = worded.where(F.size("words") >= min_words)
+    # Half of a SHA-256 stands for the words, so that only short rows are grouped.
+    text_key = F.substring(F.unhex(F.sha2(F.array_join("words", " "), 256)), 1, 16)
+    keyed = worded.select("id", text_key.alias("text_key"))
+    groups = keyed.groupBy("text_key").agg(F.min("id").alias("set_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Posts whose words others have too; every other post is a set of its own.
+    copies = materialize(keyed.join(groups, "text_key").select("set_id", "id"), "word-set-copies")
+    sets = materialize(worded.join(copies.where("id > set_id").select("id"), "id", "left_anti").select(
+        F.col("id").alias("set_id"), "words"), "distinct-word-sets")
+
+    holders = lambda s, name: copies.select(F.col("set_id").alias(s), F.col("id").alias(name))
+    x, y = F.coalesce("x", "set_a"), F.coalesce("y", "set_b")
+    across = (similar_sets(sets, threshold, bands, rows)
+              .join(holders("set_a", "x"), "set_a", "left").join(holders("set_b", "y"), "set_b", "left")
+              .select(F.least(x, y).alias("id_a"), F.greatest(x, y).alias("id_b"), "similarity"))
+    within = (copies.select("set_id", F.col("id").alias("id_a"))
+              .join(copies.select("set_id", F.col("id").alias("id_b")), "set_id")
               .where(F.col("id_a") < F.col("id_b"))
               .select("id_a", "id_b", F.lit(1.0).alias("similarity")))
     return across.unionByName(within)

@@ -17,8 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyfeed.functions.scalars import utc_day
-from tidyfeed.operators.minhash import near_duplicate_pairs
+from tidyfeed.operators.dedup import later_copies
+from tidyfeed.operators.minhash import near_duplicate_word_sets, word_set
+from tidyfeed.plans import staging
 from tidyfeed.plans.tables import FeedModel
+from tidyfeed.session import materialize
 
 HLL_LG_K = 16
 QUANTILE_ACCURACY = 10000
@@ -81,5 +84,8 @@ def near_duplicate_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     lightly edited posts (spam waves, copy-paste campaigns).
     """
     m = FeedModel.from_dir(spark, tables_dir, with_authors=False)
-    docs = m.conversations.select("id", F.col("content").alias("text"))
-    return near_duplicate_pairs(docs, threshold=0.8, min_words=5)
+    lines = materialize(staging.post_texts(m.staged_posts).select("seq", "id", word_set(F.col("content")).alias("words")),
+                        "post-words")
+    # Stored, so that their number is known and the words of the other lines stay where they are.
+    later = materialize(later_copies(lines, "id", "seq"), "later-lines")
+    return near_duplicate_word_sets(lines.join(later, "seq", "left_anti").select("id", "words"), threshold=0.8, min_words=5)
